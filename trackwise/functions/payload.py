@@ -17,10 +17,17 @@ Two readings of the payload text are used, each where its semantics are the ones
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+# Ship this module's code with the UDF itself, so Python workers need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Kinds of payload text reported by json_kind.
 NULL = "null"  # SQL NULL text
@@ -48,17 +55,19 @@ class _Obj:
         self.repeated = repeated
 
 
-_DECODER = json.JSONDecoder(object_pairs_hook=_pairs, parse_constant=_reject_constant)
+def strict_decoder() -> json.JSONDecoder:
+    """A decoder for the standard grammar that reports objects as :class:`_Obj` markers."""
+    return json.JSONDecoder(object_pairs_hook=_pairs, parse_constant=_reject_constant)
 
 
-def classify_json_text(text: str | None) -> str:
+def classify_json_text(text: str | None, decoder: json.JSONDecoder | None = None) -> str:
     """Kind of one payload text under the standard JSON grammar."""
     if text is None:
         return NULL
     if not text.strip():
         return EMPTY
     try:
-        value = _DECODER.decode(text)
+        value = (decoder or strict_decoder()).decode(text)
     except (ValueError, RecursionError):
         return MALFORMED
     if isinstance(value, _Obj):
@@ -68,9 +77,10 @@ def classify_json_text(text: str | None) -> str:
     return SCALAR
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _json_kind(texts: pd.Series) -> pd.Series:
-    return texts.map(classify_json_text, na_action=None).astype(object)
+    decoder = strict_decoder()
+    return texts.map(lambda t: classify_json_text(t, decoder)).astype(object)
 
 
 def json_kind(text: Column) -> Column:
