@@ -1,14 +1,15 @@
 """Where jobs keep what they write: the cluster's shared checkpoint folder.
 
 Jobs that land tables, or cut a long lineage, write under the folder the cluster names in
-``spark.checkpoint.dir``. It is read from the running session and never invented here:
-a machine-local temporary folder would vanish with a lost executor. Callers that run
-without a cluster (tests, notebooks) set it themselves when it is unset.
+``spark.checkpoint.dir``. It is read from the running session and never invented for a
+cluster: a machine-local temporary folder would vanish with a lost executor. Only a
+``local[...]`` session without a setting gets a temporary folder of its own.
 """
 
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,10 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if sc.master.startswith("local"):
+        # A single-machine session has no cluster to share with: its own disk is shared.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="trackwise-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set: jobs that write tables need a folder that every "
         "executor can reach (for example an HDFS or object-store path)"
