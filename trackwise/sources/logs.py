@@ -67,3 +67,19 @@ def user_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def track_log_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_feed(spark, table_path(tables_dir, "track_log_feed"))
+
+
+def track_log_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The tracking log as a stream of Parquet files landing in ``landing_dir``."""
+    reader = spark.readStream.schema(TRACK_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_dir)
+
+
+def feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Delivered feed lines as a stream of Parquet files landing in ``landing_dir``."""
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_dir)
