@@ -159,4 +159,4 @@ def epoch_to_date(epoch: Column, tz: str = "UTC") -> Column:
     wall_utc = F.when(in_date_range(epoch), F.timestamp_add("SECOND", epoch, F.expr(_EPOCH_NTZ)))
     local = F.convert_timezone(F.lit("UTC"), F.lit(tz), wall_utc)
     day = F.to_date(local)
-    return F.when(day.between(F.lit(_dt.date(1, 1, 1)), F.lit(_dt.date(9999, 12, 31))), day)
+    return F.when(day.between(F.expr("DATE'0001-01-01'"), F.expr("DATE'9999-12-31'")), day)
