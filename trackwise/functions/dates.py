@@ -40,8 +40,11 @@ def text_to_date(text: Column) -> Column:
     return F.try_to_date(F.nullif(head, F.lit("")), YMD)
 
 
-# Device clock text: date, time, optional fraction of up to three digits, optional 'Z'.
-_CLOCK = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([ T])([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,3})?(Z?)$"
+# Device clock text: date, then either a space and a time read in the device zone, or 'T',
+# a time and 'Z' read as UTC; the time may carry a fraction of one to three digits.
+_TIME = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,3})?"
+_CLOCK = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( {_TIME}|T{_TIME}Z)$"
+_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def clock_text_to_epoch_millis(text: Column, tz: str = "+08:00") -> Column:
@@ -50,18 +53,18 @@ def clock_text_to_epoch_millis(text: Column, tz: str = "+08:00") -> Column:
     Two forms are read: ``yyyy-MM-dd HH:mm:ss[.SSS]`` as wall time in ``tz``, and
     ``yyyy-MM-ddTHH:mm:ss[.SSS]Z`` as UTC. Anything else (other separators, a missing
     ``Z`` after ``T``, impossible dates or times) gives null.
+
+    One regular expression checks the shape; the fields then sit at fixed positions and
+    are cut out with ``substring``, which keeps the generated code small and fast.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _CLOCK, i)
-
-    matched = text.rlike(_CLOCK)
-    sep, zulu = part(2), part(7)
-    shape_ok = ((sep == " ") & (zulu == "")) | ((sep == "T") & (zulu == "Z"))
-    day = F.try_to_date(part(1), "yyyy-MM-dd")
-    hh, mi, ss = part(3).cast("int"), part(4).cast("int"), part(5).cast("int")
-    frac = part(6)
-    millis = F.when(frac == "", F.lit(0)).otherwise(F.rpad(F.substring(frac, 2, 3), 3, "0").cast("int"))
-    time_ok = (hh < 24) & (mi < 60) & (ss < 60)
+    zulu = text.endswith("Z")
+    body_len = F.length(text) - F.when(zulu, F.lit(1)).otherwise(F.lit(0))
+    day = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
+    hh = F.substring(text, 12, 2).try_cast("int")
+    mi = F.substring(text, 15, 2).try_cast("int")
+    ss = F.substring(text, 18, 2).try_cast("int")
+    frac = F.substring(text, F.lit(21), body_len - F.lit(20))
+    millis = F.when(body_len > 19, F.rpad(frac, 3, "0").try_cast("int")).otherwise(F.lit(0))
     wall_ms = (
         F.unix_date(day).cast("bigint") * F.lit(86_400_000)
         + hh.cast("bigint") * 3_600_000
@@ -73,8 +76,13 @@ def clock_text_to_epoch_millis(text: Column, tz: str = "+08:00") -> Column:
     if off is not None:
         local_ms = wall_ms - F.lit(off * 1000)
     else:
-        wall = F.timestamp_add("MILLISECOND", wall_ms, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
+        wall = F.timestamp_add("MILLISECOND", wall_ms, F.expr(_EPOCH_NTZ))
         utc = F.convert_timezone(F.lit(tz), F.lit("UTC"), wall)
-        local_ms = F.timestamp_diff("MILLISECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), utc)
-    instant_ms = F.when(zulu == "Z", wall_ms).otherwise(local_ms)
-    return F.when(matched & shape_ok & day.isNotNull() & time_ok, instant_ms)
+        local_ms = F.timestamp_diff("MILLISECOND", F.expr(_EPOCH_NTZ), utc)
+    instant_ms = F.when(zulu, wall_ms).otherwise(local_ms)
+    return F.when(is_clock_text(text), instant_ms)
+
+
+def is_clock_text(text: Column) -> Column:
+    """True when a device clock text is readable by :func:`clock_text_to_epoch_millis`."""
+    return text.rlike(_CLOCK) & F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd").isNotNull()

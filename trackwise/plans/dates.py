@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackwise.functions.dates import YMD, clock_text_to_epoch_millis, parse_date, text_to_date
+from trackwise.functions.dates import YMD, clock_text_to_epoch_millis, is_clock_text, parse_date, text_to_date
 from trackwise.functions.epoch import MAX_EPOCH, MIN_EPOCH, epoch_to_date, epoch_to_utc_wall
 from trackwise.sources.logs import track_log
 
@@ -77,12 +77,7 @@ def client_clock_skew(spark: SparkSession, tables_dir: str, tz: str = "+08:00")
     in_range = created.between(MIN_EPOCH, MAX_EPOCH)
     client_ms = clock_text_to_epoch_millis(F.col("client_time"), tz)
     skew = (client_ms - created * F.lit(1000)).cast("double") / F.lit(1000.0)
-    return (
-        log.where(in_range)
-        .select("event_id", client_ms.alias("_client_ms"), skew.alias("skew_seconds"))
-        .where(F.col("_client_ms").isNotNull())
-        .drop("_client_ms")
-    )
+    return log.where(in_range & is_clock_text(F.col("client_time"))).select("event_id", skew.alias("skew_seconds"))
 
 
 _UTC_DATE = (
