@@ -10,12 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trackwise.functions.epoch import fixed_offset_seconds
+from trackwise.functions.epoch import fixed_offset_seconds, trim_white
 
 YMD = "yyyy-M-d"  # four-digit year, month and day of one or two digits
 
-_TRIM = r"^\s+|\s+$"
-
 
 def parse_date(text: Column, fmt: str = YMD) -> Column:
     """Date from text in a Spark datetime pattern; null when it does not match as a whole.
@@ -36,7 +34,7 @@ def text_to_date(text: Column) -> Column:
     digits) forming a real date, followed by the end, a space or ``T``. No zone conversion
     is applied, and the time part never rounds the date up.
     """
-    head = F.regexp_extract(F.regexp_replace(text, _TRIM, ""), r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})(?:$|[ T])", 1)
+    head = F.regexp_extract(trim_white(text), r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})(?:$|[ T])", 1)
     return F.try_to_date(F.nullif(head, F.lit("")), YMD)
 
 

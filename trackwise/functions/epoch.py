@@ -98,6 +98,15 @@ def in_date_range(epoch: Column) -> Column:
     return (epoch >= F.lit(MIN_EPOCH - slack)) & (epoch <= F.lit(MAX_EPOCH + slack))
 
 
+# White space trimmed from epoch text: space, tab, line feed, vertical tab, form feed, return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
+def trim_white(text: Column) -> Column:
+    """Text with surrounding white space removed (a plain trim only removes spaces)."""
+    return F.trim(text, F.lit(WHITE_SPACE))
+
+
 def parse_epoch_text(text: Column) -> Column:
     """Whole epoch seconds from text: trimmed, integer as is, decimal rounded half away from zero.
 
@@ -105,14 +114,14 @@ def parse_epoch_text(text: Column) -> Column:
     ``undefined``) or that falls outside the signed 64-bit range gives null. The unit is
     never guessed: millisecond values pass through unchanged.
     """
-    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
+    trimmed = trim_white(text)
     rounded = trimmed.try_cast("decimal(38,0)")  # string to decimal rounds half up (away from zero)
     return F.when(trimmed.rlike(EPOCH_TEXT_PATTERN), rounded.try_cast("bigint"))
 
 
 def epoch_is_number_text(text: Column) -> Column:
     """True when epoch text (after trimming) is a number, whatever its range."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "").rlike(EPOCH_TEXT_PATTERN)
+    return trim_white(text).rlike(EPOCH_TEXT_PATTERN)
 
 
 def to_epoch_seconds(col: Column, dtype: str) -> Column:
@@ -143,20 +152,30 @@ def epoch_to_utc_wall(epoch: Column) -> Column:
     return F.when(inside, F.timestamp_add("SECOND", epoch, F.expr(_EPOCH_NTZ)))
 
 
+def has_date(epoch: Column, tz: str = "UTC") -> Column:
+    """True when the epoch's calendar date in ``tz`` lies in the years 1 to 9999.
+
+    For a fixed offset this is an exact range on the epoch itself: cheap, and pushed into
+    the Parquet scan when the epoch is a stored column. A null epoch gives false.
+    """
+    off = fixed_offset_seconds(tz)
+    if off is not None:
+        return F.coalesce(epoch.between(MIN_EPOCH - off, MAX_EPOCH - off), F.lit(False))
+    return F.coalesce(epoch_to_date(epoch, tz).isNotNull(), F.lit(False))
+
+
 def epoch_to_date(epoch: Column, tz: str = "UTC") -> Column:
     """Calendar date in ``tz`` of the instant ``epoch`` seconds after 1970-01-01T00:00Z.
 
     Null when the epoch is null or the date falls outside the years 1 to 9999. Fixed
-    offsets use day arithmetic; region names use ``convert_timezone`` on the UTC wall time.
+    offsets use whole-day arithmetic on the epoch; region names use ``convert_timezone``
+    on the UTC wall time, so daylight-saving rules apply.
     """
     off = fixed_offset_seconds(tz)
     if off is not None:
-        # Shift only bounded values, so a wild clock near the long limit cannot overflow.
-        shifted = F.when(in_date_range(epoch), epoch + F.lit(off))
-        day_no = F.floor(shifted / F.lit(SECONDS_PER_DAY))
-        ok = day_no.between(MIN_UNIX_DAY, MAX_UNIX_DAY)
-        return F.when(ok, F.date_from_unix_date(day_no.cast("int")))
+        day_no = F.floor((epoch + F.lit(off)) / F.lit(SECONDS_PER_DAY)).cast("int")
+        # The guard comes first, so a wild clock near the long limit is never shifted.
+        return F.when(epoch.between(MIN_EPOCH - off, MAX_EPOCH - off), F.date_from_unix_date(day_no))
     wall_utc = F.when(in_date_range(epoch), F.timestamp_add("SECOND", epoch, F.expr(_EPOCH_NTZ)))
-    local = F.convert_timezone(F.lit("UTC"), F.lit(tz), wall_utc)
-    day = F.to_date(local)
+    day = F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), wall_utc))
     return F.when(day.between(F.expr("DATE'0001-01-01'"), F.expr("DATE'9999-12-31'")), day)

@@ -16,7 +16,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackwise.functions.epoch import epoch_to_date, in_span, on_day
+from trackwise.functions.epoch import epoch_to_date, has_date, in_span, on_day
 
 
 def pv_uv(events: DataFrame, by: list[str | Column]) -> DataFrame:
@@ -28,8 +28,12 @@ def pv_uv(events: DataFrame, by: list[str | Column]) -> DataFrame:
 
 
 def with_day(events: DataFrame, tz: str = "UTC", name: str = "day") -> DataFrame:
-    """Add the calendar date of ``created_at`` in ``tz``; rows without a valid date are dropped."""
-    return events.withColumn(name, epoch_to_date(F.col("created_at"), tz)).where(F.col(name).isNotNull())
+    """Add the calendar date of ``created_at`` in ``tz``; rows without a valid date are dropped.
+
+    The filter is stated on the epoch (see :func:`has_date`), so it reaches the scan of a
+    stored epoch column instead of being evaluated on a derived date.
+    """
+    return events.where(has_date(F.col("created_at"), tz)).withColumn(name, epoch_to_date(F.col("created_at"), tz))
 
 
 def daily_pv_uv(events: DataFrame, day: str | _dt.date = "2024-09-18", tz: str = "UTC") -> DataFrame:

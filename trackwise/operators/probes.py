@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackwise.functions.epoch import epoch_to_date, on_day
+from trackwise.functions.epoch import epoch_to_date, has_date, on_day
 from trackwise.functions.payload import experiment_tag
 
 
@@ -68,13 +68,14 @@ def tag_probe_per_day(
     ``row_number() <= n`` over a day window is planned with a partial group limit before
     the shuffle, so each task sends at most ``n`` rows per day even on a hot day.
     """
-    matches = tag_matches(log, event_name, value).select(
-        epoch_to_date(F.col("created_at"), tz).alias("day"), "event_id", "created_at"
+    matches = (
+        tag_matches(log, event_name, value)
+        .where(has_date(F.col("created_at"), tz))
+        .select(epoch_to_date(F.col("created_at"), tz).alias("day"), "event_id", "created_at")
     )
     w = Window.partitionBy("day").orderBy("event_id")
     return (
-        matches.where(F.col("day").isNotNull())
-        .withColumn("_rank", F.row_number().over(w))
+        matches.withColumn("_rank", F.row_number().over(w))
         .where(F.col("_rank") <= n)
         .drop("_rank")
     )
@@ -86,9 +87,9 @@ def tag_state_summary(log: DataFrame, tz: str = "UTC") -> DataFrame:
     Columns: ``day, event_name, rows, empty_tag, other_tag, no_tag``.
     """
     tag = experiment_tag(F.col("ext_body"))
-    dated = log.select(
+    dated = log.where(has_date(F.col("created_at"), tz)).select(
         epoch_to_date(F.col("created_at"), tz).alias("day"), "event_name", tag.alias("tag")
-    ).where(F.col("day").isNotNull())
+    )
     return dated.groupBy("day", "event_name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("tag") == "").alias("empty_tag"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackwise.functions.epoch import epoch_is_number_text, parse_epoch_text
+from trackwise.functions.epoch import epoch_is_number_text, parse_epoch_text, trim_white
 
 # 2024-09-01T00:00Z and 2025-04-01T00:00Z: the span the logs are expected to cover.
 SPAN_LO = 1725148800
@@ -34,7 +34,7 @@ def epoch_status_user(log: DataFrame, lo: int = SPAN_LO, hi: int = SPAN_HI) -> D
     A number too large for a long still has a side: it compares as a decimal.
     """
     text = F.col("created_at")
-    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
+    trimmed = trim_white(text)
     beyond = F.when(trimmed.startswith("-"), F.lit(lo - 1)).otherwise(F.lit(hi)).cast("decimal(38,0)")
     value = F.coalesce(parse_epoch_text(text).cast("decimal(38,0)"), trimmed.try_cast("decimal(38,0)"), beyond)
     status = _status(text.isNull(), ~epoch_is_number_text(text), value, lo, hi)

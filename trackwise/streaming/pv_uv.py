@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trackwise.functions.epoch import epoch_to_date
+from trackwise.functions.epoch import epoch_to_date, has_date
 
 
 def user_day_counts_stream(stream: DataFrame, tz: str = "UTC") -> DataFrame:
     """Running row count per ``(day, event, uid)`` of a tracking-log stream."""
-    dated = stream.select(
+    dated = stream.where(has_date(F.col("created_at"), tz)).select(
         epoch_to_date(F.col("created_at"), tz).alias("day"), "event", "uid"
-    ).where(F.col("day").isNotNull())
+    )
     return dated.groupBy("day", "event", "uid").agg(F.count(F.lit(1)).alias("rows"))
 
 
