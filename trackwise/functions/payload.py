@@ -77,12 +77,16 @@ def classify_json_text(text: str | None, decoder: json.JSONDecoder | None = None
     return SCALAR
 
 
-@F.pandas_udf(StringType())
-def _json_kind(texts: pd.Series) -> pd.Series:
+def _classify_batch(texts: pd.Series) -> pd.Series:
     decoder = strict_decoder()
     return texts.map(lambda t: classify_json_text(t, decoder)).astype(object)
 
 
+# Declared nondeterministic only so that the optimizer never copies the call into a
+# filter pushed below it: a filter on the kind then reuses the one evaluation per row.
+_json_kind = F.pandas_udf(_classify_batch, StringType()).asNondeterministic()
+
+
 def json_kind(text: Column) -> Column:
     """Kind of JSON text: one of the module's kind constants (``object``, ``malformed``, ...)."""
     return _json_kind(text)
