@@ -180,3 +180,25 @@ def test_strict_check_runs_once_per_row(spark, sf001):
     plan = payloads.json_validate(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
     assert "ext_body" in plan
+
+
+def test_flatten_matches_path_by_path(spark):
+    from pyspark.sql import functions as F
+
+    bodies = [
+        '{"ab_tag":"ctrl","ab_tag":"","page":"home"}',
+        "{'ab_tag':'','order':{'amount':6.5,'items':[7,8]}}",
+        '{"order":{"amount":68.00,"items":[]},"seq":3}',
+        '{"order":{"items":[{"sku":"a"}]}}',
+        '{"order":null,"page":null}',
+        '[{"ab_tag":""}]',
+        '{"ab_tag":"x"} trailing',
+        '{"ab_tag":"", bad',
+        "",
+        None,
+    ]
+    df = spark.createDataFrame(list(enumerate(bodies)), "event_id long, ext_body string")
+    paths = {**payload_ops.DEFAULT_PAYLOAD_PATHS, "first_sku": "$.order.items[0].sku", "whole": "$"}
+    got = payload_ops.flatten_payload(df, paths=paths).orderBy("event_id").collect()
+    want = df.select("event_id", *[F.get_json_object("ext_body", p).alias(n) for n, p in paths.items()]).orderBy("event_id").collect()
+    assert got == want
