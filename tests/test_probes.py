@@ -10,7 +10,7 @@ import pytest
 
 import brute
 from trackwise.operators import probes as probe_ops
-from trackwise.plans import probes
+from trackwise.plans import probes, views
 
 FOLDERS = ["sf0.01", "odd"]
 DAY = _dt.date(2025, 3, 18)
@@ -138,3 +138,19 @@ def test_probe_filters_reach_the_scan(spark, sf001):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "EqualTo(event_name,profile_topup)" in plan
     assert "GreaterThanOrEqual(created_at,1742256000)" in plan and "LessThan(created_at,1742342400)" in plan
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_filter_views(spark, data_root, folder):
+    d, source = _track(data_root, folder)
+    empty = {r["event_id"] for r in source if brute.tag(r["ext_body"]) == ""}
+    assert {r.event_id for r in views.filter_empty_tag(spark, d).collect()} == empty
+    assert {r.event_id for r in views.filter_conjunction(spark, d).collect()} == set(_matches(source))
+
+
+def test_log_limit(spark, data_root):
+    d, source = _track(data_root, "odd")
+    by_id = {r["event_id"]: r for r in source}
+    got = [r.asDict() for r in views.log_limit(spark, d).collect()]
+    assert len(got) == min(10, len(source))
+    assert all(by_id[r["event_id"]] == r for r in got)

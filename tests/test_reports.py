@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from oracle import assert_same, normalise
 from trackwise.operators import metrics
 from trackwise.operators.conform import combined_events, union_logs, conform
-from trackwise.plans import dates, quality, reports, tables
+from trackwise.plans import dates, quality, reports, tables, views
 
 CASES = [
     (reports.daily_pv_uv, reports.DAILY_PV_UV_SQL),
@@ -34,6 +34,13 @@ CASES = [
     (tables.combined_log, tables.COMBINED_LOG_SQL),
     (tables.track_log_by_day, tables.TRACK_LOG_BY_DAY_SQL),
     (tables.daily_pv_uv_series_table, reports.DAILY_PV_UV_SERIES_SQL),
+    (views.log_scan, views.LOG_SCAN_SQL),
+    (views.log_project, views.LOG_PROJECT_SQL),
+    (views.filter_event, views.FILTER_EVENT_SQL),
+    (views.filter_day, views.FILTER_DAY_SQL),
+    (views.log_union, views.LOG_UNION_SQL),
+    (views.event_pv, views.EVENT_PV_SQL),
+    (views.event_uv, views.EVENT_UV_SQL),
 ]
 
 
