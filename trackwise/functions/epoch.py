@@ -156,12 +156,13 @@ def has_date(epoch: Column, tz: str = "UTC") -> Column:
     """True when the epoch's calendar date in ``tz`` lies in the years 1 to 9999.
 
     For a fixed offset this is an exact range on the epoch itself: cheap, and pushed into
-    the Parquet scan when the epoch is a stored column. A null epoch gives false.
+    the Parquet scan when the epoch is a stored column. A null epoch gives null, which a
+    filter treats as false; the range is left bare so that the scan can take it.
     """
     off = fixed_offset_seconds(tz)
     if off is not None:
-        return F.coalesce(epoch.between(MIN_EPOCH - off, MAX_EPOCH - off), F.lit(False))
-    return F.coalesce(epoch_to_date(epoch, tz).isNotNull(), F.lit(False))
+        return epoch.between(MIN_EPOCH - off, MAX_EPOCH - off)
+    return epoch_to_date(epoch, tz).isNotNull()
 
 
 def epoch_to_date(epoch: Column, tz: str = "UTC") -> Column:
