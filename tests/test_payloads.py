@@ -15,7 +15,7 @@ from trackwise.plans import payloads, tables
 
 FOLDERS = ["sf0.01", "odd"]
 
-# (text, is one standard JSON value)
+# (text, is one standard JSON value); the malformed texts are made up for the test.
 GRAMMAR = [
     ('{"a":1}', True),
     (' {"a":1}\n', True),
@@ -202,3 +202,26 @@ def test_flatten_matches_path_by_path(spark):
     got = payload_ops.flatten_payload(df, paths=paths).orderBy("event_id").collect()
     want = df.select("event_id", *[F.get_json_object("ext_body", p).alias(n) for n, p in paths.items()]).orderBy("event_id").collect()
     assert got == want
+
+
+def test_strict_and_lenient_parsing(spark):
+    from pyspark.errors import PySparkException
+    from pyspark.sql import functions as F
+
+    from trackwise.functions.payload import as_json, json_equals
+
+    good = spark.createDataFrame([(1, '{"a": [1, {"b": null}]}'), (2, "7"), (3, None)], "event_id long, ext_body string")
+    parsed = {r.event_id: r.v for r in good.select("event_id", F.to_json(as_json(F.col("ext_body"))).alias("v")).collect()}
+    assert parsed == {1: '{"a":[1,{"b":null}]}', 2: "7", 3: None}
+    # Made-up broken payloads for the test.
+    bad = spark.createDataFrame([(1, "{bad"), (2, "null}")], "event_id long, ext_body string")
+    lenient = bad.select(as_json(F.col("ext_body"), strict=False).alias("v")).collect()
+    assert [r.v for r in lenient] == [None, None]
+    with pytest.raises(PySparkException):
+        bad.select(as_json(F.col("ext_body"))).collect()
+    with pytest.raises(PySparkException):
+        payload_ops.json_entries(bad, strict=True).collect()
+    assert payload_ops.json_entries(bad).count() == 0
+    assert payload_ops.json_entries(good.where("event_id <> 2"), strict=True).count() == 1
+    tags = spark.createDataFrame([('{"ab_tag":""}',), ('{"ab_tag":" "}',), ("{}",), (None,)], "t string")
+    assert [r.m for r in tags.select(json_equals(F.col("t"), "$.ab_tag", "").alias("m")).collect()] == [True, False, None, None]

@@ -102,7 +102,7 @@ def test_pv_uv_by_tag(spark, data_root, folder):
 
 
 def test_tag_states(spark):
-    # (payload, matches the empty tag)
+    # (payload, matches the empty tag); payloads made up for the test.
     cases = [
         ('{"ab_tag":""}', True),
         ("{'ab_tag':''}", True),

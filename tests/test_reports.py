@@ -161,3 +161,12 @@ def test_epoch_quality_sums_to_table_rows(spark, sf001):
         counts[r.source] = counts.get(r.source, 0) + r.rows
     assert counts["track"] == spark.read.parquet(os.path.join(sf001, "track_log.parquet")).count()
     assert counts["user"] == spark.read.parquet(os.path.join(sf001, "user_log.parquet")).count()
+
+
+def test_run_time_and_epoch_helpers(spark):
+    from trackwise.operators.conform import epoch_seconds, with_run_time
+
+    df = spark.createDataFrame([("1726617599.5",), (" 17 ",), ("NaN",)], "created_at string")
+    assert [r.created_at for r in epoch_seconds(df).collect()] == [1726617600, 17, None]
+    stamped = with_run_time(df).agg(F.count_distinct("run_ts").alias("k")).first()
+    assert stamped.k == 1

@@ -105,3 +105,28 @@ def json_text(text: Column, path: str = "$.ab_tag") -> Column:
 def experiment_tag(ext_body: Column, path: str = "$.ab_tag") -> Column:
     """The experiment tag of a payload, as text (see :func:`json_text`)."""
     return json_text(ext_body, path)
+
+
+def json_equals(text: Column, path: str, value: str) -> Column:
+    """True when the text at ``path`` equals ``value`` exactly.
+
+    Null (so the row is dropped by a filter) when the member is missing, JSON null or the
+    payload unreadable: an empty string matches only a present, empty string.
+    """
+    return json_text(text, path) == F.lit(value)
+
+
+def as_json(text: Column, strict: bool = True) -> Column:
+    """Parse JSON text into a ``variant``.
+
+    Text that is not one standard JSON value fails the query when ``strict``, and gives
+    null otherwise; SQL NULL stays null. A variant holds one value per member name, so an
+    object that repeats a name gives null in both modes.
+    """
+    kind = json_kind(text)
+    parsed = F.when(kind.isin(OBJECT, ARRAY, SCALAR), F.try_parse_json(text))
+    if not strict:
+        return parsed
+    bad = kind.isin(EMPTY, MALFORMED)
+    message = F.concat(F.lit("not one standard JSON value: "), F.substring(text, 1, 80))
+    return F.when(bad, F.raise_error(message)).otherwise(parsed)

@@ -40,6 +40,24 @@ def conform(
     return log.select(*cols)
 
 
+def epoch_seconds(df: DataFrame, name: str = "created_at") -> DataFrame:
+    """``df`` with its epoch column ``name`` normalised to whole seconds (long), in place.
+
+    See :func:`trackwise.functions.epoch.to_epoch_seconds` for the rules per stored type.
+    """
+    dtype = df.schema[name].dataType.simpleString()
+    return df.withColumn(name, to_epoch_seconds(F.col(name), dtype))
+
+
+def with_run_time(df: DataFrame, name: str = "run_ts") -> DataFrame:
+    """Stamp every row with the query's start instant.
+
+    Spark fixes ``current_timestamp()`` once per query, so every row of one run, on every
+    executor, carries the same value; two runs may differ.
+    """
+    return df.withColumn(name, F.current_timestamp())
+
+
 def union_logs(logs: Iterable[DataFrame]) -> DataFrame:
     """``UNION ALL`` of conformed logs, by column name.
 

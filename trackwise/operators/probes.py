@@ -16,12 +16,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackwise.functions.epoch import epoch_to_date, has_date, on_day
-from trackwise.functions.payload import experiment_tag
+from trackwise.functions.events import is_event
+from trackwise.functions.payload import experiment_tag, json_equals
 
+# Where the experiment tag sits in the payload.
+TAG_PATH = "$.ab_tag"
 
-def tag_matches(log: DataFrame, event_name: str = "profile_topup", value: str = "") -> DataFrame:
+
+def tag_matches(
+    log: DataFrame, event_name: str = "profile_topup", value: str = "", path: str = TAG_PATH
+) -> DataFrame:
     """Rows of one event name (exact match) whose experiment tag equals ``value``."""
-    return log.where((F.col("event_name") == F.lit(event_name)) & (experiment_tag(F.col("ext_body")) == F.lit(value)))
+    return log.where(is_event(F.col("event_name"), event_name) & json_equals(F.col("ext_body"), path, value))
 
 
 def empty_tag_rows(
@@ -30,10 +36,14 @@ def empty_tag_rows(
     day: str | _dt.date = "2025-03-18",
     tz: str = "UTC",
     value: str = "",
+    path: str = TAG_PATH,
 ) -> DataFrame:
-    """Every row of one event on one day whose tag equals ``value``; all columns kept."""
-    named_on_day = (F.col("event_name") == F.lit(event_name)) & on_day(F.col("created_at"), day, tz)
-    return log.where(named_on_day).where(experiment_tag(F.col("ext_body")) == F.lit(value))
+    """Every row of one event on one day whose tag equals ``value``; all columns kept.
+
+    The event and day tests reach the Parquet scan; the JSON test runs on what is left.
+    """
+    named_on_day = is_event(F.col("event_name"), event_name) & on_day(F.col("created_at"), day, tz)
+    return log.where(named_on_day).where(json_equals(F.col("ext_body"), path, value))
 
 
 def tag_probe(
@@ -44,16 +54,22 @@ def tag_probe(
     n: int = 10,
     value: str = "",
     order_by: str | None = None,
+    path: str = TAG_PATH,
 ) -> DataFrame:
-    """Up to ``n`` matching rows of one event and day, as a spot check.
+    """Up to ``n`` matching rows of one event and day, as a spot check (see :func:`first_rows`)."""
+    return first_rows(empty_tag_rows(log, event_name, day, tz, value, path), n, order_by)
+
+
+def first_rows(df: DataFrame, n: int = 10, order_by: str | None = None) -> DataFrame:
+    """At most ``n`` rows of ``df``.
 
-    Without ``order_by`` any ``n`` matches may come back and the scan stops early; with it
-    the result is repeatable (a per-task top-n, then a final top-n on the driver).
+    Without ``order_by`` any ``n`` rows may come back and the scan stops as soon as they
+    are found; with it the result is repeatable (a per-task top-n, then a final top-n of
+    at most ``n`` rows per task).
     """
-    rows = empty_tag_rows(log, event_name, day, tz, value)
     if order_by is not None:
-        rows = rows.orderBy(order_by)
-    return rows.limit(n)
+        df = df.orderBy(order_by)
+    return df.limit(n)
 
 
 def tag_probe_per_day(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trackwise.functions.dates import YMD, clock_text_to_epoch_millis, is_clock_text, parse_date, text_to_date
 from trackwise.functions.epoch import MAX_EPOCH, MIN_EPOCH, epoch_to_date, epoch_to_utc_wall
+from trackwise.operators.conform import with_run_time
 from trackwise.sources.logs import track_log
 
 
@@ -53,7 +54,7 @@ def arrival_dates(spark: SparkSession, tables_dir: str, fmt: str = YMD) -> DataF
 
 def run_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row stamped with one run time (fixed per query): ``event_id, run_ts``."""
-    return track_log(spark, tables_dir).select("event_id", F.current_timestamp().alias("run_ts"))
+    return with_run_time(track_log(spark, tables_dir).select("event_id"), "run_ts")
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str, tz: str = "+08:00", min_days: int = 1) -> DataFrame:

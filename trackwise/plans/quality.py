@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackwise.operators import quality
-from trackwise.operators.conform import conform
+from trackwise.operators.conform import epoch_seconds
 from trackwise.sources.logs import track_log, user_log
 
 
 def epoch_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The user log with its text epoch as whole seconds: ``uid, created_at, event``."""
-    return conform(user_log(spark, tables_dir))
+    return epoch_seconds(user_log(spark, tables_dir), "created_at")
 
 
 def epoch_quality(

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackwise.functions.epoch import on_day
-from trackwise.functions.payload import experiment_tag
+from trackwise.functions.events import is_event
+from trackwise.functions.payload import json_equals
 from trackwise.operators import metrics, probes
 from trackwise.operators.conform import conform
 from trackwise.plans.reports import both_logs
@@ -36,7 +37,7 @@ def log_project(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_event(spark: SparkSession, tables_dir: str, event_name: str = "profile_topup") -> DataFrame:
     """Tracking rows whose event name equals ``event_name`` exactly (case and spaces count)."""
-    return track_log(spark, tables_dir).where(F.col("event_name") == F.lit(event_name))
+    return track_log(spark, tables_dir).where(is_event(F.col("event_name"), event_name))
 
 
 def filter_day(spark: SparkSession, tables_dir: str, day: str | _dt.date = "2025-03-18", tz: str = "UTC") -> DataFrame:
@@ -46,7 +47,7 @@ def filter_day(spark: SparkSession, tables_dir: str, day: str | _dt.date = "2025
 
 def filter_empty_tag(spark: SparkSession, tables_dir: str, value: str = "") -> DataFrame:
     """Tracking rows whose experiment tag equals ``value`` (by default the empty string)."""
-    return track_log(spark, tables_dir).where(experiment_tag(F.col("ext_body")) == F.lit(value))
+    return track_log(spark, tables_dir).where(json_equals(F.col("ext_body"), probes.TAG_PATH, value))
 
 
 def filter_conjunction(
@@ -80,7 +81,7 @@ def log_limit(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
 
     Without an order the scan stops as soon as ``n`` rows are found.
     """
-    return track_log(spark, tables_dir).limit(n)
+    return probes.first_rows(track_log(spark, tables_dir), n)
 
 
 _NUMBER = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'"
