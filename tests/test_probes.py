@@ -101,6 +101,26 @@ def test_pv_uv_by_tag(spark, data_root, folder):
     assert got == want
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_experiment_daily_users(spark, data_root, folder):
+    d, source = _track(data_root, folder)
+    pv = collections.Counter()
+    users = collections.defaultdict(set)
+    for r in source:
+        day = brute.utc_day(r["created_at"])
+        if day is None:
+            continue
+        key = (day, r["event"], brute.tag(r["ext_body"]))
+        pv[key] += 1
+        if r["uid"] is not None:
+            users[key].add(r["uid"])
+    want = {k: (n, len(users[k])) for k, n in pv.items()}
+    got = {(r.day, r.event, r.ab_tag): (r.pv, r.uv) for r in probes.experiment_daily_users(spark, d).collect()}
+    assert got == want
+    one_day = {(e, t): v for (day, e, t), v in got.items() if day == DAY}
+    assert one_day == {(r.event, r.ab_tag): (r.pv, r.uv) for r in probes.pv_uv_by_tag(spark, d).collect()}
+
+
 def test_tag_states(spark):
     # (payload, matches the empty tag); payloads made up for the test.
     cases = [

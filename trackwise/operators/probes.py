@@ -122,3 +122,20 @@ def pv_uv_by_tag(log: DataFrame, day: str | _dt.date = "2025-03-18", tz: str = "
     return rows.groupBy("event", "ab_tag").agg(
         F.count(F.lit(1)).alias("pv"), F.count_distinct(F.col("uid")).alias("uv")
     )
+
+
+def pv_uv_by_tag_series(log: DataFrame, tz: str = "UTC") -> DataFrame:
+    """PV and UV per day, event and tag, for every day: ``day, event, ab_tag, pv, uv``.
+
+    The per-variant daily view an experiment is read from. Rows without a date in the
+    years 1 to 9999 are left out; repeats count; the distinct count is exact.
+    """
+    rows = log.where(has_date(F.col("created_at"), tz)).select(
+        epoch_to_date(F.col("created_at"), tz).alias("day"),
+        "event",
+        experiment_tag(F.col("ext_body")).alias("ab_tag"),
+        "uid",
+    )
+    return rows.groupBy("day", "event", "ab_tag").agg(
+        F.count(F.lit(1)).alias("pv"), F.count_distinct(F.col("uid")).alias("uv")
+    )
