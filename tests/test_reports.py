@@ -170,3 +170,32 @@ def test_run_time_and_epoch_helpers(spark):
     assert [r.created_at for r in epoch_seconds(df).collect()] == [1726617600, 17, None]
     stamped = with_run_time(df).agg(F.count_distinct("run_ts").alias("k")).first()
     assert stamped.k == 1
+
+
+GROUPED = [
+    reports.daily_pv_uv,
+    reports.total_pv_uv,
+    reports.daily_pv_uv_series,
+    reports.range_pv_uv,
+    reports.daily_active_users,
+    reports.user_day_counts,
+    reports.approx_daily_uv,
+    quality.retry_duplicates,
+    quality.event_name_pairs,
+    quality.epoch_quality,
+]
+
+
+@pytest.mark.parametrize("job", GROUPED, ids=[j.__name__ for j in GROUPED])
+def test_shuffles_carry_partial_aggregates(spark, sf001, job):
+    # A hot user or event (a test account can send a tenth of all rows) must be collapsed
+    # before the shuffle: every exchange sits directly on a partial aggregate.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    exchanges = [i for i, line in enumerate(plan) if "Exchange hashpartitioning" in line]
+    assert exchanges
+    for i in exchanges:
+        assert "HashAggregate" in plan[i + 1] or "ObjectHashAggregate" in plan[i + 1], "\n".join(plan)
