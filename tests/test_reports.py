@@ -199,3 +199,11 @@ def test_shuffles_carry_partial_aggregates(spark, sf001, job):
     assert exchanges
     for i in exchanges:
         assert "HashAggregate" in plan[i + 1] or "ObjectHashAggregate" in plan[i + 1], "\n".join(plan)
+
+
+@pytest.mark.parametrize("job", [reports.daily_pv_uv, reports.total_pv_uv, reports.daily_pv_uv_series],
+                         ids=["daily_pv_uv", "total_pv_uv", "daily_pv_uv_series"])
+def test_reports_read_no_payload_and_run_no_python(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "ext_body" not in plan and "client_time" not in plan
+    assert "EvalPython" not in plan
