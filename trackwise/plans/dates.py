@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trackwise.functions.dates import YMD, clock_text_to_epoch_millis, is_clock_text, parse_date, text_to_date
 from trackwise.functions.epoch import MAX_EPOCH, MIN_EPOCH, epoch_to_date, epoch_to_utc_wall
+from trackwise.operators import dated
 from trackwise.operators.conform import with_run_time
 from trackwise.sources.logs import track_log
 
@@ -35,11 +36,7 @@ def event_dates(
     spark: SparkSession, tables_dir: str, tz: str = "UTC", fixed: str = "2023-02-11", fmt: str = YMD
 ) -> DataFrame:
     """Each row's date in ``tz`` beside a fixed date parsed from text: ``event_id, d_date, fixed_date``."""
-    return track_log(spark, tables_dir).select(
-        "event_id",
-        epoch_to_date(F.col("created_at"), tz).alias("d_date"),
-        parse_date(F.lit(fixed), fmt).alias("fixed_date"),
-    )
+    return dated.event_dates(track_log(spark, tables_dir), fixed, fmt, ("event_id",), tz)
 
 
 def client_text_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
