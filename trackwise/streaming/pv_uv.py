@@ -11,6 +11,11 @@ The report is read from the counts table: the latest count of each triple, then
 ``(day, event)`` ``pv`` = sum of counts and ``uv`` = number of non-null users. State holds
 one entry per distinct triple, so a hot user or a hot day adds one key per event, not
 one per row. For large state, run with the RocksDB state store provider.
+
+Without a bound, state keeps every triple ever seen. Where rows later than some bound may
+be dropped, ``max_lateness`` adds an event-time watermark: days are then tumbling windows
+aligned to local midnight, Spark evicts the state of a day once the watermark has passed
+its end, and rows arriving after that are dropped.
 """
 
 from __future__ import annotations
@@ -19,15 +24,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trackwise.functions.epoch import epoch_to_date, has_date
+from trackwise.functions.epoch import SECONDS_PER_DAY, epoch_to_date, fixed_offset_seconds, has_date
+
 
+def user_day_counts_stream(stream: DataFrame, tz: str = "UTC", max_lateness: str | None = None) -> DataFrame:
+    """Running row count per ``(day, event, uid)`` of a tracking-log stream.
 
-def user_day_counts_stream(stream: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Running row count per ``(day, event, uid)`` of a tracking-log stream."""
-    dated = stream.where(has_date(F.col("created_at"), tz)).select(
-        epoch_to_date(F.col("created_at"), tz).alias("day"), "event", "uid"
+    ``max_lateness`` (an interval such as ``"3 days"``) bounds the state, at the price of
+    dropping rows that arrive later than that behind the newest event time; it needs a
+    fixed-offset zone, so that every day is 24 hours long.
+    """
+    dated = stream.where(has_date(F.col("created_at"), tz))
+    if max_lateness is None:
+        days = dated.select(epoch_to_date(F.col("created_at"), tz).alias("day"), "event", "uid")
+        return days.groupBy("day", "event", "uid").agg(F.count(F.lit(1)).alias("rows"))
+    off = fixed_offset_seconds(tz)
+    if off is None:
+        raise ValueError(f"a lateness bound needs a fixed-offset zone, not {tz!r}")
+    timed = dated.select(F.timestamp_seconds(F.col("created_at")).alias("_ts"), "event", "uid")
+    local_midnight = f"{(-off) % SECONDS_PER_DAY} seconds"
+    day_window = F.window("_ts", "1 day", "1 day", local_midnight).alias("_day")
+    counts = timed.withWatermark("_ts", max_lateness).groupBy(day_window, "event", "uid").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    return counts.select(
+        epoch_to_date(F.unix_seconds(F.col("_day.start")), tz).alias("day"), "event", "uid", "rows"
     )
-    return dated.groupBy("day", "event", "uid").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def _write_batch(path: str):
@@ -50,10 +72,11 @@ def start_daily_pv_uv(
     tz: str = "UTC",
     available_now: bool = False,
     processing_time: str = "1 minute",
+    max_lateness: str | None = None,
 ) -> StreamingQuery:
     """Start maintaining the per-user daily counts behind the report at ``counts_path``."""
     writer = (
-        user_day_counts_stream(stream, tz)
+        user_day_counts_stream(stream, tz, max_lateness)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(_write_batch(counts_path))
