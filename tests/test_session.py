@@ -7,7 +7,8 @@ from trackwise.session import ensure_checkpoint_dir, new_run_dir, shared_dir
 
 def test_shared_dir_is_the_sessions_checkpoint_dir(spark):
     current = shared_dir(spark)
-    assert current == spark.sparkContext.getCheckpointDir()
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    assert current == (configured or spark.sparkContext.getCheckpointDir())
     # An existing setting is never replaced.
     assert ensure_checkpoint_dir(spark, "/elsewhere/not/used") == current
 
