@@ -181,6 +181,7 @@ GROUPED = [
     reports.user_day_counts,
     reports.approx_daily_uv,
     quality.retry_duplicates,
+    quality.retry_free_pv_uv,
     quality.event_name_pairs,
     quality.epoch_quality,
 ]
@@ -207,3 +208,28 @@ def test_reports_read_no_payload_and_run_no_python(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ext_body" not in plan and "client_time" not in plan
     assert "EvalPython" not in plan
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_retry_free_pv_uv(spark, data_root, folder):
+    import collections
+
+    import brute
+
+    d = os.path.join(data_root, folder)
+    groups = {}
+    for r in brute.rows(d, "track_log"):
+        key = tuple(v for k, v in r.items() if k != "event_id")
+        groups.setdefault(key, r)
+    pv = collections.Counter()
+    users = collections.defaultdict(set)
+    for r in groups.values():
+        day = brute.utc_day(r["created_at"])
+        if day is None:
+            continue
+        pv[(day, r["event"])] += 1
+        if r["uid"] is not None:
+            users[(day, r["event"])].add(r["uid"])
+    want = {k: (n, len(users[k])) for k, n in pv.items()}
+    got = {(r.day, r.event): (r.pv, r.uv) for r in quality.retry_free_pv_uv(spark, d).collect()}
+    assert got == want

@@ -63,6 +63,18 @@ def retry_duplicates(log: DataFrame, id_col: str = "event_id") -> DataFrame:
     )
 
 
+def without_retries(log: DataFrame, id_col: str = "event_id") -> DataFrame:
+    """The log with each group of client retries (rows equal in every column but the id)
+    collapsed to its first row, the one with the smallest id.
+
+    Planned as an aggregate on all other columns, so each task collapses its own copies
+    before the shuffle: a group of copies holding a third of the log crosses the shuffle
+    as one row per task.
+    """
+    others = [c for c in log.columns if c != id_col]
+    return log.groupBy(*others).agg(F.min(id_col).alias(id_col)).select(*log.columns)
+
+
 def event_name_pairs(log: DataFrame) -> DataFrame:
     """Row counts per distinct ``(event, event_name)`` pair, both as stored."""
     return log.groupBy("event", "event_name").agg(F.count(F.lit(1)).alias("rows"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackwise.operators import quality
+from trackwise.operators import metrics, quality
 from trackwise.operators.conform import epoch_seconds
 from trackwise.sources.logs import track_log, user_log
 
@@ -30,6 +30,14 @@ def retry_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.retry_duplicates(track_log(spark, tables_dir))
 
 
+def retry_free_pv_uv(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
+    """Page views and exact unique users per day and event from the tracking log, with each
+    group of client retries counted once: set beside the plain figures, it shows how much
+    retries inflate page views. Columns: ``day, event, pv, uv``."""
+    deduped = quality.without_retries(track_log(spark, tables_dir)).select("uid", "created_at", "event")
+    return metrics.daily_pv_uv_series(deduped, tz)
+
+
 def event_name_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the event code and event name pair up in the tracking log, with row counts."""
     return quality.event_name_pairs(track_log(spark, tables_dir))
