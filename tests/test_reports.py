@@ -20,6 +20,7 @@ CASES = [
     (reports.range_pv_uv, reports.RANGE_PV_UV_SQL),
     (reports.daily_active_users, reports.DAILY_ACTIVE_USERS_SQL),
     (reports.user_day_counts, reports.USER_DAY_COUNTS_SQL),
+    (reports.heavy_users, reports.HEAVY_USERS_SQL),
     (dates.epoch_to_timestamp, dates.EPOCH_TO_TIMESTAMP_SQL),
     (dates.epoch_to_dates, dates.EPOCH_TO_DATE_SQL),
     (dates.event_dates, dates.EVENT_DATES_SQL),

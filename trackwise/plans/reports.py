@@ -58,6 +58,12 @@ def user_day_counts(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> Da
     return metrics.user_day_counts(both_logs(spark, tables_dir), tz)
 
 
+def heavy_users(spark: SparkSession, tables_dir: str, tz: str = "UTC", min_share: float = 0.01) -> DataFrame:
+    """Per day, users sending at least ``min_share`` of all rows of both logs: test accounts
+    and bots to look at before reading unique-user figures."""
+    return metrics.heavy_users(both_logs(spark, tables_dir), tz, min_share)
+
+
 def approx_daily_uv(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
     """Per day and event: exact page views, approximate unique users."""
     return metrics.approx_daily_uv(both_logs(spark, tables_dir), tz)
@@ -120,6 +126,14 @@ SELECT day, count(*) AS pv, count(DISTINCT uid) AS uv
 FROM dated WHERE day IS NOT NULL GROUP BY day
 """
 
+HEAVY_USERS_SQL = BOTH_LOGS_SQL + """,
+totals AS (SELECT day, count(*) AS day_rows FROM dated WHERE day IS NOT NULL GROUP BY day),
+per_user AS (SELECT day, uid, count(*) AS pv FROM dated WHERE day IS NOT NULL AND uid IS NOT NULL GROUP BY day, uid)
+SELECT p.day, p.uid, p.pv, t.day_rows, p.pv / t.day_rows AS share
+FROM per_user p JOIN totals t USING (day)
+WHERE p.pv / t.day_rows >= 0.01
+"""
+
 USER_DAY_COUNTS_SQL = BOTH_LOGS_SQL + """
 SELECT day, uid, count(*) AS pv
 FROM dated WHERE day IS NOT NULL AND uid IS NOT NULL GROUP BY day, uid
