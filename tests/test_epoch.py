@@ -129,3 +129,9 @@ def test_clock_text(spark):
     df = spark.createDataFrame(rows, "t string, want bigint")
     got = df.select(clock_text_to_epoch_millis(F.col("t"), "+08:00").alias("g"), "want").collect()
     assert [r.g for r in got] == [r.want for r in got]
+
+
+def test_day_bounds_at_the_calendar_ends():
+    assert day_bounds("9999-12-31", "UTC") == (253402214400, 253402300800)
+    assert day_bounds("9999-12-31", "-08:00") == (253402243200, 253402329600)
+    assert day_bounds("0001-01-01", "+08:00") == (-62135625600, -62135539200)

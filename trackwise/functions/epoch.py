@@ -69,8 +69,13 @@ def span_bounds(first: str | _dt.date, last: str | _dt.date, tz: str = "UTC") ->
     """Epoch seconds ``[lo, hi)`` covering the days ``first`` to ``last`` inclusive in ``tz``."""
     zone = _zone(tz)
     start = _dt.datetime.combine(_as_date(first), _dt.time(), zone)
-    end = _dt.datetime.combine(_as_date(last) + _dt.timedelta(days=1), _dt.time(), zone)
-    return int(start.timestamp()), int(end.timestamp())
+    last_day = _as_date(last)
+    if last_day == _dt.date.max:
+        # No next midnight exists in the calendar; the last day ends 24 hours later.
+        end = _dt.datetime.combine(last_day, _dt.time(), zone).timestamp() + SECONDS_PER_DAY
+    else:
+        end = _dt.datetime.combine(last_day + _dt.timedelta(days=1), _dt.time(), zone).timestamp()
+    return int(start.timestamp()), int(end)
 
 
 def in_span(epoch: Column, first: str | _dt.date, last: str | _dt.date, tz: str = "UTC") -> Column:
