@@ -8,7 +8,8 @@ replayed after a failure rewrites its own partition (dynamic overwrite), so rest
 neither lose nor double count rows.
 
 The report is read from the counts table: the latest count of each triple, then per
-``(day, event)`` ``pv`` = sum of counts and ``uv`` = number of non-null users. State holds
+``(day, event)`` ``pv`` = sum of counts and ``uv`` = number of non-null users. It can also
+be read straight from the query's state store (:func:`read_state_pv_uv`). State holds
 one entry per distinct triple, so a hot user or a hot day adds one key per event, not
 one per row. For large state, run with the RocksDB state store provider.
 
@@ -92,3 +93,19 @@ def read_daily_pv_uv(spark: SparkSession, counts_path: str) -> DataFrame:
     return latest.groupBy("day", "event").agg(
         F.sum("rows").cast("bigint").alias("pv"), F.count("uid").alias("uv")
     )
+
+
+def read_state_pv_uv(spark: SparkSession, checkpoint_path: str) -> DataFrame:
+    """The current report read straight from the query's state: ``day, event, pv, uv``.
+
+    The state holds one running count per ``(day, event, uid)`` as of the last committed
+    micro-batch, so this reads each triple once, however many batches have run, where the
+    counts table keeps every batch's changes. It needs the query without a lateness bound:
+    with one, the state of closed days is evicted and only the counts table keeps them.
+    """
+    state = spark.read.format("statestore").load(checkpoint_path)
+    count = state.schema["value"].dataType.fieldNames()[0]
+    triples = state.select("key.day", "key.event", "key.uid", F.col("value").getField(count).alias("rows"))
+    return triples.groupBy("day", "event").agg(
+        F.sum("rows").cast("bigint").alias("pv"), F.count("uid").alias("uv")
+    )
