@@ -121,6 +121,19 @@ def test_experiment_daily_users(spark, data_root, folder):
     assert one_day == {(r.event, r.ab_tag): (r.pv, r.uv) for r in probes.pv_uv_by_tag(spark, d).collect()}
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_tag_rollout(spark, data_root, folder):
+    d, source = _track(data_root, folder)
+    seen = collections.defaultdict(list)
+    for r in source:
+        day = brute.utc_day(r["created_at"])
+        if day is not None:
+            seen[brute.tag(r["ext_body"])].append(day)
+    want = {t: (min(ds), max(ds), len(set(ds)), len(ds)) for t, ds in seen.items()}
+    got = {r.ab_tag: (r.first_day, r.last_day, r.days, r.rows) for r in probes.tag_rollout(spark, d).collect()}
+    assert got == want
+
+
 def test_tag_states(spark):
     # (payload, matches the empty tag); payloads made up for the test.
     cases = [

@@ -139,3 +139,23 @@ def pv_uv_by_tag_series(log: DataFrame, tz: str = "UTC") -> DataFrame:
     return rows.groupBy("day", "event", "ab_tag").agg(
         F.count(F.lit(1)).alias("pv"), F.count_distinct(F.col("uid")).alias("uv")
     )
+
+
+def tag_rollout(log: DataFrame, tz: str = "UTC") -> DataFrame:
+    """When each experiment tag value was sent: ``ab_tag, first_day, last_day, days, rows``.
+
+    One row per tag value as extracted (empty, padded and other spellings distinct; rows
+    without a tag form the null group), over rows with a date in the years 1 to 9999.
+    ``days`` counts the distinct days the value was seen on. Tag values are few, so the
+    aggregate is partial map-side and the distinct day count shuffles at most one row per
+    task, tag and day.
+    """
+    rows = log.where(has_date(F.col("created_at"), tz)).select(
+        experiment_tag(F.col("ext_body")).alias("ab_tag"), epoch_to_date(F.col("created_at"), tz).alias("day")
+    )
+    return rows.groupBy("ab_tag").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count_distinct("day").alias("days"),
+        F.count(F.lit(1)).alias("rows"),
+    )
