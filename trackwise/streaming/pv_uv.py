@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackwise.functions.epoch import SECONDS_PER_DAY, epoch_to_date, fixed_offset_seconds, has_date
+from trackwise.streaming.sinks import batch_partitions, latest_values
 
 
 def user_day_counts_stream(stream: DataFrame, tz: str = "UTC", max_lateness: str | None = None) -> DataFrame:
@@ -53,19 +54,6 @@ def user_day_counts_stream(stream: DataFrame, tz: str = "UTC", max_lateness: str
     )
 
 
-def _write_batch(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
-
-    return write
-
-
 def start_daily_pv_uv(
     stream: DataFrame,
     counts_path: str,
@@ -80,7 +68,7 @@ def start_daily_pv_uv(
         user_day_counts_stream(stream, tz, max_lateness)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_write_batch(counts_path))
+        .foreachBatch(batch_partitions(counts_path))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
@@ -88,8 +76,7 @@ def start_daily_pv_uv(
 
 def read_daily_pv_uv(spark: SparkSession, counts_path: str) -> DataFrame:
     """The current report: ``day, event, pv, uv`` from the latest count of every triple."""
-    counts = spark.read.parquet(counts_path)
-    latest = counts.groupBy("day", "event", "uid").agg(F.max_by("rows", "batch_id").alias("rows"))
+    latest = latest_values(spark.read.parquet(counts_path), ["day", "event", "uid"], ["rows"])
     return latest.groupBy("day", "event").agg(
         F.sum("rows").cast("bigint").alias("pv"), F.count("uid").alias("uv")
     )
