@@ -134,6 +134,47 @@ def test_tag_rollout(spark, data_root, folder):
     assert got == want
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_tag_crossover_users(spark, data_root, folder):
+    d, source = _track(data_root, folder)
+    values = collections.defaultdict(set)
+    for r in source:
+        t = brute.tag(r["ext_body"])
+        if r["uid"] is not None and t is not None and t != "":
+            values[r["uid"]].add(t)
+    want = collections.Counter()
+    crossed = collections.Counter()
+    for tags in values.values():
+        for t in tags:
+            want[t] += 1
+            crossed[t] += len(tags) > 1
+    got = {r.ab_tag: (r.users, r.crossover_users) for r in probes.tag_crossover_users(spark, d).collect()}
+    assert got == {t: (n, crossed[t]) for t, n in want.items()}
+
+
+def test_tag_crossover_users_edges(spark):
+    # (uid, payload); payloads made up for the test.
+    rows = [
+        (1, '{"ab_tag":"A"}'),
+        (1, '{"ab_tag":"A"}'),
+        (1, '{"ab_tag":"B"}'),
+        (2, '{"ab_tag":"A"}'),
+        (2, '{"ab_tag":""}'),
+        (2, '{"page":"x"}'),
+        (3, '{"ab_tag":" A"}'),
+        (None, '{"ab_tag":"B"}'),
+        (4, "{bad"),
+        (5, None),
+    ]
+    df = spark.createDataFrame(
+        [(i, uid, 0, "e", "e", body, None, None, None, "d") for i, (uid, body) in enumerate(rows)],
+        "event_id bigint, uid bigint, created_at bigint, event string, event_name string, ext_body string, "
+        "client_time string, platform string, app_version string, dt string",
+    )
+    got = {r.ab_tag: (r.users, r.crossover_users) for r in probe_ops.tag_crossover_users(df).collect()}
+    assert got == {"A": (2, 1), "B": (1, 1), " A": (1, 0)}
+
+
 def test_tag_states(spark):
     # (payload, matches the empty tag); payloads made up for the test.
     cases = [

@@ -159,3 +159,31 @@ def tag_rollout(log: DataFrame, tz: str = "UTC") -> DataFrame:
         F.count_distinct("day").alias("days"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+def tag_crossover_users(log: DataFrame) -> DataFrame:
+    """Per experiment tag value, its users and how many of them were also sent another value.
+
+    Columns: ``ab_tag, users, crossover_users``. A user seen under two variants of a test
+    is counted in both arms and blurs the comparison, so ``crossover_users`` is the share of
+    an arm to question before reading its figures. Only set tags count: the empty tag and
+    rows without a tag are not a variant. Values are compared exactly as extracted, so
+    ``'A'`` and ``' A'`` are two values; rows without a user are left out.
+
+    Every step shuffles reduced rows only. Distinct ``(uid, ab_tag)`` pairs are formed with a
+    map-side partial aggregate, so a hot user sends at most one row per task and tag value.
+    Each user then holds at most one row per tag value, so the per-user window gathers a
+    bounded group however many rows the user sent. The final count per tag value is again
+    partial map-side.
+    """
+    tag = experiment_tag(F.col("ext_body"))
+    pairs = (
+        log.select("uid", tag.alias("ab_tag"))
+        .where(F.col("uid").isNotNull() & (F.col("ab_tag") != ""))
+        .distinct()
+    )
+    per_user = pairs.withColumn("_values", F.count(F.lit(1)).over(Window.partitionBy("uid")))
+    return per_user.groupBy("ab_tag").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count_if(F.col("_values") > 1).alias("crossover_users"),
+    )
