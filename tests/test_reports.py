@@ -21,6 +21,7 @@ CASES = [
     (reports.daily_active_users, reports.DAILY_ACTIVE_USERS_SQL),
     (reports.user_day_counts, reports.USER_DAY_COUNTS_SQL),
     (reports.heavy_users, reports.HEAVY_USERS_SQL),
+    (reports.daily_new_users, reports.DAILY_NEW_USERS_SQL),
     (dates.epoch_to_timestamp, dates.EPOCH_TO_TIMESTAMP_SQL),
     (dates.epoch_to_dates, dates.EPOCH_TO_DATE_SQL),
     (dates.event_dates, dates.EVENT_DATES_SQL),
@@ -113,6 +114,28 @@ def test_edge_day_utc_and_offset(spark):
     assert west == {("view", 3, 3), ("pay", 1, 0), (None, 1, 1)}
 
 
+def test_edge_new_users_utc_and_offset(spark):
+    events = _edge_logs(spark)
+    d = _dt.date
+
+    def got(tz):
+        return {(r.day, r.users, r.new_users, r.returning_users) for r in metrics.daily_new_users(events, tz).collect()}
+
+    assert got("UTC") == {(d(2024, 9, 17), 1, 1, 0), (d(2024, 9, 18), 4, 4, 0), (d(2024, 9, 19), 1, 0, 1)}
+    assert got("-08:00") == {(d(2024, 9, 17), 2, 2, 0), (d(2024, 9, 18), 4, 3, 1)}
+
+
+def test_new_users_laws(spark, sf001):
+    events = reports.both_logs(spark, sf001)
+    rows = metrics.daily_new_users(events, "+08:00").collect()
+    # Days whose rows all lack a user have no users to split.
+    daily = {r.day: r.uv for r in metrics.daily_active_users(events, "+08:00").collect() if r.uv}
+    assert {r.day: r.users for r in rows} == daily
+    assert all(r.users == r.new_users + r.returning_users for r in rows)
+    dated_users = metrics.with_day(events, "+08:00").where(F.col("uid").isNotNull()).select("uid").distinct().count()
+    assert sum(r.new_users for r in rows) == dated_users
+
+
 def test_union_with_itself_doubles_pv_keeps_uv(spark, sf001):
     events = reports.both_logs(spark, sf001)
     once = {r.event: (r.pv, r.uv) for r in metrics.total_pv_uv(events).collect()}
@@ -180,6 +203,7 @@ GROUPED = [
     reports.range_pv_uv,
     reports.daily_active_users,
     reports.user_day_counts,
+    reports.daily_new_users,
     reports.approx_daily_uv,
     quality.retry_duplicates,
     quality.retry_free_pv_uv,

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackwise.functions.epoch import epoch_to_date, has_date, in_span, on_day
@@ -95,6 +95,28 @@ def heavy_users(events: DataFrame, tz: str = "UTC", min_share: float = 0.01) ->
     return shares.where(F.col("share") >= F.lit(min_share)).select("day", "uid", "pv", "day_rows", "share")
 
 
+def daily_new_users(events: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Per day, its distinct users split into first-time and returning ones.
+
+    Columns: ``day, users, new_users, returning_users``. A user is new on the first day
+    they appear in the given logs and returning on every later day they appear, so
+    ``users = new_users + returning_users`` and each user is new exactly once. Rows without
+    a user or without a date in the years 1 to 9999 are left out.
+
+    The logs are read once. Distinct ``(day, uid)`` pairs are formed with a map-side
+    partial aggregate, so a hot user sends at most one row per task and day; each user's
+    first day is then a minimum over their own pairs (at most one per day), and the final
+    counts per day are partial map-side again.
+    """
+    user_days = with_day(events.where(F.col("uid").isNotNull()), tz).select("day", "uid").distinct()
+    first_day = F.min("day").over(Window.partitionBy("uid"))
+    return user_days.withColumn("_first_day", first_day).groupBy("day").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count_if(F.col("day") == F.col("_first_day")).alias("new_users"),
+        F.count_if(F.col("day") > F.col("_first_day")).alias("returning_users"),
+    )
+
+
 def _approx(events: DataFrame, by: list[str], rsd: float) -> DataFrame:
     # HyperLogLog++ sketches merge map-side, so only one small sketch per group and task
     # is shuffled. A distinct count can never exceed the row count, so the estimate is

@@ -64,6 +64,11 @@ def heavy_users(spark: SparkSession, tables_dir: str, tz: str = "UTC", min_share
     return metrics.heavy_users(both_logs(spark, tables_dir), tz, min_share)
 
 
+def daily_new_users(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
+    """Per day across both logs: distinct users, first-time users and returning users."""
+    return metrics.daily_new_users(both_logs(spark, tables_dir), tz)
+
+
 def approx_daily_uv(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
     """Per day and event: exact page views, approximate unique users."""
     return metrics.approx_daily_uv(both_logs(spark, tables_dir), tz)
@@ -134,6 +139,17 @@ FROM per_user p JOIN totals t USING (day)
 WHERE p.pv / t.day_rows >= 0.01
 """
 
+DAILY_NEW_USERS_SQL = BOTH_LOGS_SQL + """,
+user_days AS (SELECT DISTINCT day, uid FROM dated WHERE day IS NOT NULL AND uid IS NOT NULL),
+first_days AS (SELECT uid, min(day) AS first_day FROM user_days GROUP BY uid)
+SELECT d.day,
+       count(*) AS users,
+       count(*) FILTER (WHERE d.day = f.first_day) AS new_users,
+       count(*) FILTER (WHERE d.day > f.first_day) AS returning_users
+FROM user_days d JOIN first_days f USING (uid)
+GROUP BY d.day
+"""
+
 USER_DAY_COUNTS_SQL = BOTH_LOGS_SQL + """
 SELECT day, uid, count(*) AS pv
 FROM dated WHERE day IS NOT NULL AND uid IS NOT NULL GROUP BY day, uid
