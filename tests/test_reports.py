@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from oracle import assert_same, normalise
 from trackwise.operators import metrics
 from trackwise.operators.conform import combined_events, union_logs, conform
-from trackwise.plans import dates, quality, reports, tables, views
+from trackwise.plans import dates, probes, quality, reports, tables, views
 
 CASES = [
     (reports.daily_pv_uv, reports.DAILY_PV_UV_SQL),
@@ -209,6 +209,7 @@ GROUPED = [
     quality.retry_free_pv_uv,
     quality.event_name_pairs,
     quality.epoch_quality,
+    probes.tag_crossover_users,
 ]
 
 
