@@ -101,6 +101,25 @@ def test_pv_uv_by_tag(spark, data_root, folder):
     assert got == want
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_range_pv_uv_by_tag(spark, data_root, folder):
+    d, source = _track(data_root, folder)
+    first, last = _dt.date(2025, 3, 12), _dt.date(2025, 3, 18)
+    pv = collections.Counter()
+    users = collections.defaultdict(set)
+    for r in source:
+        day = brute.utc_day(r["created_at"])
+        if day is None or not first <= day <= last:
+            continue
+        key = (r["event"], brute.tag(r["ext_body"]))
+        pv[key] += 1
+        if r["uid"] is not None:
+            users[key].add(r["uid"])
+    want = {k: (n, len(users[k])) for k, n in pv.items()}
+    got = {(r.event, r.ab_tag): (r.pv, r.uv) for r in probes.range_pv_uv_by_tag(spark, d).collect()}
+    assert got == want and got
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_experiment_daily_users(spark, data_root, folder):
     d, source = _track(data_root, folder)

@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackwise.functions.epoch import epoch_to_date, has_date, on_day
+from trackwise.functions.epoch import epoch_to_date, has_date, in_span, on_day
 from trackwise.functions.events import is_event
 from trackwise.functions.payload import experiment_tag, json_equals
 
@@ -116,7 +116,22 @@ def tag_state_summary(log: DataFrame, tz: str = "UTC") -> DataFrame:
 
 def pv_uv_by_tag(log: DataFrame, day: str | _dt.date = "2025-03-18", tz: str = "UTC") -> DataFrame:
     """PV and UV per event and tag for one day: ``event, ab_tag, pv, uv``."""
-    rows = log.where(on_day(F.col("created_at"), day, tz)).select(
+    return range_pv_uv_by_tag(log, day, day, tz)
+
+
+def range_pv_uv_by_tag(
+    log: DataFrame,
+    first: str | _dt.date = "2025-03-12",
+    last: str | _dt.date = "2025-03-18",
+    tz: str = "UTC",
+) -> DataFrame:
+    """PV and UV per event and tag over a span of days: ``event, ab_tag, pv, uv``.
+
+    The readout of a test that ran over the span: a user counts once per event and tag
+    across all its days, which summing daily unique users would not give. The span is an
+    epoch range pushed into the scan; the tag is extracted only from the rows inside it.
+    """
+    rows = log.where(in_span(F.col("created_at"), first, last, tz)).select(
         "event", experiment_tag(F.col("ext_body")).alias("ab_tag"), "uid"
     )
     return rows.groupBy("event", "ab_tag").agg(
