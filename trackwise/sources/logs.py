@@ -1,6 +1,7 @@
 """Readers for the three raw inputs: the tracking log, the user log and the delivery feed.
 
-Each reader takes a path (a Parquet file or folder) and returns a lazy DataFrame, so
+Each reader takes a path (a Parquet file or folder) or, in the ``*_table`` forms, a
+table name of the session's catalog, and returns a lazy DataFrame, so
 projections and filters applied later still reach the Parquet scan. Schemas are stated
 rather than inferred, so a drifting file fails loudly instead of silently changing types.
 """
@@ -10,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Columns of the tracking log, in table order.
 TRACK_COLUMNS = (
@@ -57,6 +59,44 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, FEED_SCHEMA)
 
 
+def read_table(spark: SparkSession, name: str, schema: str) -> DataFrame:
+    """A table of the session's catalog (or a temporary view) with the stated columns.
+
+    The catalog keeps the table's own layout, so filters on its partition columns prune
+    folders through the metastore. Its columns are checked against ``schema`` by name and
+    type before anything runs: a missing column or a changed type fails here, as a stated
+    read schema does for files. The stated columns come back in their stated order; any
+    others are left out.
+    """
+    want = StructType.fromDDL(schema)
+    df = spark.table(name)
+    have = {f.name: f.dataType for f in df.schema.fields}
+    wrong = [
+        f"{f.name} ({have[f.name].simpleString() if f.name in have else 'missing'}, "
+        f"expected {f.dataType.simpleString()})"
+        for f in want.fields
+        if have.get(f.name) != f.dataType
+    ]
+    if wrong:
+        raise ValueError(f"table {name} does not have the expected columns: {', '.join(wrong)}")
+    return df.select(*want.fieldNames())
+
+
+def track_log_table(spark: SparkSession, name: str) -> DataFrame:
+    """The tracking log held as a catalog table."""
+    return read_table(spark, name, TRACK_SCHEMA)
+
+
+def user_log_table(spark: SparkSession, name: str) -> DataFrame:
+    """The user log held as a catalog table."""
+    return read_table(spark, name, USER_SCHEMA)
+
+
+def feed_table(spark: SparkSession, name: str) -> DataFrame:
+    """The delivery feed held as a catalog table."""
+    return read_table(spark, name, FEED_SCHEMA)
+
+
 def track_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_track_log(spark, table_path(tables_dir, "track_log"))
 
