@@ -13,7 +13,7 @@ from trackwise.functions.dates import YMD, clock_text_to_epoch_millis, is_clock_
 from trackwise.functions.epoch import MAX_EPOCH, MIN_EPOCH, epoch_to_date, epoch_to_utc_wall
 from trackwise.operators import dated
 from trackwise.operators.conform import with_run_time
-from trackwise.sources.logs import track_log
+from trackwise.sources.logs import payload_track_log, track_log
 
 
 def epoch_to_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def late_arrivals(spark: SparkSession, tables_dir: str, tz: str = "+08:00", min_
 
 def client_clock_skew(spark: SparkSession, tables_dir: str, tz: str = "+08:00") -> DataFrame:
     """Seconds between the device clock text and the logged epoch: ``event_id, skew_seconds``."""
-    log = track_log(spark, tables_dir)
+    log = payload_track_log(spark, tables_dir)
     created = F.col("created_at")
     in_range = created.between(MIN_EPOCH, MAX_EPOCH)
     client_ms = clock_text_to_epoch_millis(F.col("client_time"), tz)
