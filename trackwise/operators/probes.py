@@ -187,18 +187,17 @@ def tag_crossover_users(log: DataFrame) -> DataFrame:
 
     Every step shuffles reduced rows only. Distinct ``(uid, ab_tag)`` pairs are formed with a
     map-side partial aggregate, so a hot user sends at most one row per task and tag value.
-    Each user then holds at most one row per tag value, so the per-user window gathers a
-    bounded group however many rows the user sent. The final count per tag value is again
-    partial map-side.
+    Each user then holds at most one row per tag value (empty and missing included), so the
+    per-user window gathers a bounded group however many rows the user sent. The final
+    count per tag value is again partial map-side. The set-tag test is applied to the pairs
+    after the window: a test on the raw rows would be pushed into the scan and extract
+    every payload's tag a second time.
     """
-    tag = experiment_tag(F.col("ext_body"))
-    pairs = (
-        log.select("uid", tag.alias("ab_tag"))
-        .where(F.col("uid").isNotNull() & (F.col("ab_tag") != ""))
-        .distinct()
-    )
-    per_user = pairs.withColumn("_values", F.count(F.lit(1)).over(Window.partitionBy("uid")))
-    return per_user.groupBy("ab_tag").agg(
-        F.count(F.lit(1)).alias("users"),
-        F.count_if(F.col("_values") > 1).alias("crossover_users"),
+    pairs = log.where(F.col("uid").isNotNull()).select("uid", experiment_tag(F.col("ext_body")).alias("ab_tag"))
+    is_set = F.col("ab_tag") != ""
+    per_user = pairs.distinct().withColumn("_values", F.count_if(is_set).over(Window.partitionBy("uid")))
+    return (
+        per_user.where(is_set)
+        .groupBy("ab_tag")
+        .agg(F.count(F.lit(1)).alias("users"), F.count_if(F.col("_values") > 1).alias("crossover_users"))
     )
