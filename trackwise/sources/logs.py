@@ -105,12 +105,15 @@ def spread_rows(df: DataFrame) -> DataFrame:
     as parsing JSON payloads, would run on one core. When the scan gives fewer tasks than
     the default parallelism, the rows are dealt round-robin over that many tasks first.
     Columns and filters applied later still reach the scan. A large table has far more
-    splits than cores, so its plan is left as it is and no shuffle is added.
+    splits than cores, so its plan is left as it is and no shuffle is added. A session
+    that cannot report splits (Spark Connect has no RDDs) also gets the plan as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
         return df
-    return df.repartition(cores)
+    return df if splits >= cores else df.repartition(cores)
 
 
 def payload_track_log(spark: SparkSession, tables_dir: str) -> DataFrame:
