@@ -117,7 +117,8 @@ def spread_rows(df: DataFrame) -> DataFrame:
 
 
 def payload_track_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The tracking log for jobs that read the payload of every row (see :func:`spread_rows`)."""
+    """The tracking log for jobs that parse text of every row, the payload above all (JSON
+    checks, extraction, expansion) and the device clock text (see :func:`spread_rows`)."""
     return spread_rows(track_log(spark, tables_dir))
 
 
