@@ -247,3 +247,18 @@ def test_log_limit(spark, data_root):
     got = [r.asDict() for r in views.log_limit(spark, d).collect()]
     assert len(got) == min(10, len(source))
     assert all(by_id[r["event_id"]] == r for r in got)
+
+
+def test_span_by_tag_laws(spark, sf001):
+    first, last = _dt.date(2025, 3, 12), _dt.date(2025, 3, 18)
+    daily = collections.defaultdict(list)
+    for r in probes.experiment_daily_users(spark, sf001).collect():
+        if first <= r.day <= last:
+            daily[(r.event, r.ab_tag)].append((r.pv, r.uv))
+    span = {(r.event, r.ab_tag): (r.pv, r.uv) for r in probes.range_pv_uv_by_tag(spark, sf001).collect()}
+    assert set(span) == set(daily) and span
+    for key, (pv, uv) in span.items():
+        assert pv == sum(p for p, _ in daily[key])
+        assert max(u for _, u in daily[key]) <= uv <= sum(u for _, u in daily[key])
+    one_day = {(r.event, r.ab_tag): (r.pv, r.uv) for r in probes.range_pv_uv_by_tag(spark, sf001, DAY, DAY).collect()}
+    assert one_day == {(r.event, r.ab_tag): (r.pv, r.uv) for r in probes.pv_uv_by_tag(spark, sf001).collect()}
