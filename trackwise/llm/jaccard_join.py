@@ -33,6 +33,8 @@ from trackwise.llm.words import distinct_each, mix, shingles, slices, words
 
 # Slots of the frequency table (one long each in the broadcast).
 SLOTS = 1 << 18
+# Marks of the sieve that finds the texts to verify (one bit each in the broadcast).
+SIEVE = 1 << 22
 
 
 def _frequencies(texts: DataFrame, size: int) -> np.ndarray:
@@ -94,6 +96,31 @@ def _described(docs: DataFrame, id_col: str, text_col: str, size: int, percent:
     return rows.mapInArrow(by_slices(describe), f"id {kind}, n long, set_id long, group_id long, prefix array<long>")
 
 
+def _whole_sets(texts: DataFrame, wanted: DataFrame, size: int, levels) -> DataFrame:
+    """``set_id, grams`` of the texts (``id, text``) whose ids are in ``wanted``.
+
+    The ids leave their marks in a sieve of fixed size that every executor gets; only texts
+    whose id falls on a mark are worked on, so texts are never shuffled. Another text may fall
+    on a mark too: it adds a set that no pair asks for.
+    """
+    mark = F.pmod(F.xxhash64("id"), F.lit(SIEVE))
+    marks = wanted.select(mark.cast("int").alias("mark")).distinct().toArrow()["mark"].to_numpy()
+    sieve = np.zeros(SIEVE, dtype=bool)
+    sieve[marks] = True
+    sieve = texts.sparkSession.sparkContext.broadcast(np.packbits(sieve))
+
+    def whole(batches):
+        marked = np.unpackbits(sieve.value).view(bool)
+        for batch in batches:
+            own = batch.filter(pa.array(marked[batch.column(0).to_numpy()]))
+            for lo, hi in slices(own.column(1)) if len(own) else ():
+                bounds, values = _ordered_sets(own.column(1).slice(lo, hi - lo), size, levels.value)
+                set_id = mix(_sums(bounds, values) + np.diff(bounds).astype(np.uint64))
+                yield pa.RecordBatch.from_arrays([pa.array(set_id.view(np.int64)), _lists(bounds, values)], ["set_id", "grams"])
+
+    return texts.where("id is not null").select(mark.cast("int"), "text").mapInArrow(whole, "set_id long, grams array<long>")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` of set ids whose whole sets reach the threshold."""
 
@@ -111,7 +138,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     one = sets.select(F.col("set_id").alias("a"), F.col("grams").alias("x"))
     two = sets.select(F.col("set_id").alias("b"), F.col("grams").alias("y"))
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "x", "y").mapInArrow(similar, "a long, b long")
+    found = pairs.join(one, "a").join(two, "b").select("a", "b", "x", "y").mapInArrow(similar, "a long, b long")
+    return land(found.distinct(), "near_duplicates")
 
 
 def _may_reach(percent: int, a: str, b: str):
@@ -180,23 +208,14 @@ def near_duplicate_classes(
     )
     pairs = land(pairs, "near_duplicates")
 
-    # Whole sets of the texts that share a prefix n-gram with another group, members included.
-    wanted = sets.join(
-        shared.select(F.col("leader").alias("set_id")).distinct().join(sets, "set_id").select("group_id").distinct(),
-        "group_id",
-        "left_semi",
-    )
-
-    def whole(batch: pa.RecordBatch) -> pa.RecordBatch:
-        bounds, values = _ordered_sets(batch.column(1), size, levels.value)
-        set_id = mix(_sums(bounds, values) + np.diff(bounds).astype(np.uint64))
-        return pa.RecordBatch.from_arrays([pa.array(set_id.view(np.int64)), _lists(bounds, values)], ["set_id", "grams"])
-
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    grams = texts.join(wanted.select("id"), "id", "left_semi").mapInArrow(by_slices(whole), "set_id long, grams array<long>")
-    grams = land(grams, "near_duplicates")
 
-    links = land(_verified(pairs, grams, percent).distinct(), "near_duplicates")
+    def verified(found: DataFrame) -> DataFrame:
+        ends = found.select(F.col("a").alias("set_id")).unionByName(found.select(F.col("b").alias("set_id"))).distinct()
+        wanted = sets.join(ends, "set_id").select("id")
+        return _verified(found, land(_whole_sets(texts, wanted, size, levels), "near_duplicates"), percent)
+
+    links = verified(pairs)
     roots = connected_components(links)
 
     # Lists whose members are not all connected yet: expand groups to members and pair the rest.
@@ -221,8 +240,7 @@ def near_duplicate_classes(
         .select(F.least("one.set_id", "two.set_id").alias("a"), F.greatest("one.set_id", "two.set_id").alias("b"))
         .distinct()
     )
-    more = land(_verified(rest, grams, percent).distinct(), "near_duplicates")
-    roots = connected_components(links.unionByName(more))
+    roots = connected_components(links.unionByName(verified(land(rest, "near_duplicates"))))
 
     classed = sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "set_id", "id", F.coalesce("root", "set_id").alias("root")
