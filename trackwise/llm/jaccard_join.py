@@ -32,7 +32,7 @@ from trackwise.llm.store import by_slices, land
 from trackwise.llm.words import distinct_each, mix, shingles, slices, words
 
 # Slots of the frequency table (one long each in the broadcast).
-SLOTS = 1 << 18
+SLOTS = 1 << 20
 # Marks of the sieve that finds the texts to verify (one bit each in the broadcast).
 SIEVE = 1 << 22
 
@@ -176,24 +176,33 @@ def near_duplicate_classes(
     groups = sets.groupBy("group_id").agg(F.min("set_id").alias("leader"), F.count(F.lit(1)).alias("members"))
     leaders = groups.join(sets.select(F.col("set_id").alias("leader"), "id"), "leader")
     # One row per prefix n-gram of every group; only n-grams found in two groups can pair them.
+    place = (F.col("pos") * F.lit(1 << 32) + F.col("n")).alias("place")
     postings = (
         known.select("id", F.col("set_id").alias("leader"), "n", "prefix")
         .join(leaders.select("id", "leader"), ["id", "leader"], "left_semi")
-        .select("leader", F.col("n").cast("int"), F.posexplode("prefix").alias("pos", "gram"))
+        .select("leader", "n", F.posexplode("prefix").alias("pos", "gram"))
+        .select("gram", "leader", place)
     )
     # The members of a group share their whole prefix: they meet under the group's own id.
     members = sets.join(groups.where("members > 1"), "group_id").select(
-        F.col("set_id").alias("leader"), F.col("n").cast("int"), F.lit(0).alias("pos"), F.col("group_id").alias("gram")
+        F.col("group_id").alias("gram"), F.col("set_id").alias("leader"), F.col("n").alias("place")
     )
     # One shuffle serves both the aggregate and the join with it.
     postings = postings.unionByName(members).repartition("gram")
     hubs = (
         postings.groupBy("gram")
-        .agg(F.min(F.col("pos") * F.lit(1 << 32) + F.col("n")).alias("early"), F.min("leader").alias("low"), F.max("leader").alias("high"))
+        .agg(F.min("place").alias("early"), F.min("leader").alias("low"), F.max("leader").alias("high"))
         .where("low != high")
     )
     shared = postings.join(hubs.select("gram", "early"), "gram")
-    shared = land(shared.withColumn("first", F.col("pos") * F.lit(1 << 32) + F.col("n") == F.col("early")), "near_duplicates")
+    shared = shared.select(
+        "gram",
+        "leader",
+        F.col("place").bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("n"),
+        F.shiftright("place", 32).cast("int").alias("pos"),
+        (F.col("place") == F.col("early")).alias("first"),
+    )
+    shared = land(shared, "near_duplicates")
     hubs = shared.where("first").groupBy("gram").agg(
         F.min("leader").alias("leader"), F.min("pos").alias("pos"), F.min("n").alias("n")
     )
