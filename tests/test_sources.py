@@ -12,7 +12,6 @@ from trackwise.operators import metrics
 from trackwise.operators.conform import combined_events
 from trackwise.sources.logs import (
     TRACK_COLUMNS,
-    spread_rows,
     track_log,
     track_log_table,
     user_log,
@@ -42,19 +41,3 @@ def test_table_drift_fails_before_running(spark, sf001):
 def test_file_reader_keeps_stated_types(spark, sf001):
     path = os.path.join(sf001, "track_log.parquet")
     assert dict(spark.read.parquet(path).dtypes) == dict(track_log(spark, sf001).dtypes)
-
-
-def test_spread_rows_only_when_the_scan_is_narrow(spark, sf001, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-    narrow = track_log(spark, sf001)
-    spread = spread_rows(narrow)
-    assert spread.rdd.getNumPartitions() == cores
-    plan = spread.where(F.col("event_name") == "profile_topup")._jdf.queryExecution().executedPlan().toString()
-    assert "RoundRobinPartitioning" in plan and "EqualTo(event_name,profile_topup)" in plan
-    assert sorted(spread.select("event_id").collect()) == sorted(narrow.select("event_id").collect())
-
-    wide_path = str(tmp_path / "wide")
-    narrow.repartition(cores * 2).write.parquet(wide_path)
-    wide = spark.read.parquet(wide_path)
-    assert wide.rdd.getNumPartitions() >= cores
-    assert spread_rows(wide) is wide

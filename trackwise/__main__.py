@@ -36,9 +36,11 @@ JOBS = {
     "pv_uv_by_tag": probes.pv_uv_by_tag,
     "range_pv_uv_by_tag": probes.range_pv_uv_by_tag,
     "experiment_daily_users": probes.experiment_daily_users,
+    "tag_arm_balance": probes.tag_arm_balance,
     "tag_rollout": probes.tag_rollout,
     "tag_crossover_users": probes.tag_crossover_users,
     "epoch_to_timestamp": dates.epoch_to_timestamp,
+    "text_epoch_to_timestamp": dates.text_epoch_to_timestamp,
     "epoch_to_date": dates.epoch_to_dates,
     "event_dates": dates.event_dates,
     "text_to_date": dates.client_text_dates,

@@ -23,7 +23,7 @@ def parse_date(text: Column, fmt: str = YMD) -> Column:
     """
     parsed = F.try_to_date(text, fmt)
     if fmt == YMD:
-        return F.when(text.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), parsed)
+        return F.when(text.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"), parsed)
     return parsed
 
 
@@ -41,7 +41,7 @@ def text_to_date(text: Column) -> Column:
 # Device clock text: date, then either a space and a time read in the device zone, or 'T',
 # a time and 'Z' read as UTC; the time may carry a fraction of one to three digits.
 _TIME = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,3})?"
-_CLOCK = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( {_TIME}|T{_TIME}Z)$"
+_CLOCK = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( {_TIME}|T{_TIME}Z)\z"
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 

@@ -157,6 +157,19 @@ def epoch_to_utc_wall(epoch: Column) -> Column:
     return F.when(inside, F.timestamp_add("SECOND", epoch, F.expr(_EPOCH_NTZ)))
 
 
+def text_epoch_to_utc_wall(text: Column) -> Column:
+    """UTC wall-clock time of epoch text in seconds, its fraction rounded to microseconds.
+
+    After trimming, the text must be a sign or none, digits, and maybe a point and more digits.
+    Anything else gives null, as does a result outside the years 1 to 9999.
+    """
+    trimmed = trim_white(text)
+    micros = (trimmed.try_cast("decimal(38,6)") * 1_000_000).try_cast("bigint")
+    inside = micros.between(MIN_EPOCH * 1_000_000, MAX_EPOCH * 1_000_000 + 999_999)
+    readable = trimmed.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z")
+    return F.when(readable & inside, F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH_NTZ)))
+
+
 def has_date(epoch: Column, tz: str = "UTC") -> Column:
     """True when the epoch's calendar date in ``tz`` lies in the years 1 to 9999.
 

@@ -17,13 +17,15 @@ Two readings of the payload text are used, each where its semantics are the ones
 from __future__ import annotations
 
 import json
+import re
 import sys
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # Ship this module's code with the UDF itself, so Python workers need not have the
 # package installed.
@@ -57,7 +59,8 @@ class _Obj:
 
 def strict_decoder() -> json.JSONDecoder:
     """A decoder for the standard grammar that reports objects as :class:`_Obj` markers."""
-    return json.JSONDecoder(object_pairs_hook=_pairs, parse_constant=_reject_constant)
+    # Numbers are checked, never converted: Python refuses integers of several thousand digits.
+    return json.JSONDecoder(object_pairs_hook=_pairs, parse_constant=_reject_constant, parse_int=len, parse_float=len)
 
 
 def classify_json_text(text: str | None, decoder: json.JSONDecoder | None = None) -> str:
@@ -92,6 +95,37 @@ def json_kind(text: Column) -> Column:
     return _json_kind(text)
 
 
+def by_kind(text: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to the kind of JSON text, which is found once however often ``use`` names it."""
+    return F.get(F.transform(F.array(json_kind(text)), use), F.lit(0))
+
+
+_STRING = re.compile(r'"(?:[^"\\]|\\.)*"')
+_SPACE = re.compile(r"[ \t\r\n]*")
+
+
+def object_members(text: str) -> list[tuple[str, str]]:
+    """Names and values of a valid JSON object's members, the values as written."""
+    decoder, at, members = strict_decoder(), text.index("{") + 1, []
+    while found := _STRING.match(text, _SPACE.match(text, at).end()):
+        start = _SPACE.match(text, text.index(":", found.end()) + 1).end()
+        _, end = decoder.raw_decode(text, start)
+        # Half of a surrogate pair is no character; it stays spelled out.
+        name = json.loads(found.group()).encode("utf-8", "backslashreplace").decode()
+        members.append((name, text[start:end]))
+        at = _SPACE.match(text, end).end() + 1
+    return members
+
+
+def _members_batch(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda t: None if t is None else [{"key": k, "value": v} for k, v in object_members(t)])
+
+
+_MEMBERS = ArrayType(StructType([StructField("key", StringType()), StructField("value", StringType())]))
+#: Members of objects that Spark's own parser cannot hold; null stays null.
+written_members = F.pandas_udf(_members_batch, _MEMBERS)
+
+
 def is_json(text: Column) -> Column:
     """True when the text is exactly one standard JSON value; repeated member names allowed."""
     return json_kind(text).isin(OBJECT, OBJECT_REPEATED, ARRAY, SCALAR)
@@ -123,10 +157,10 @@ def as_json(text: Column, strict: bool = True) -> Column:
     null otherwise; SQL NULL stays null. A variant holds one value per member name, so an
     object that repeats a name gives null in both modes.
     """
-    kind = json_kind(text)
-    parsed = F.when(kind.isin(OBJECT, ARRAY, SCALAR), F.try_parse_json(text))
-    if not strict:
-        return parsed
-    bad = kind.isin(EMPTY, MALFORMED)
     message = F.concat(F.lit("not one standard JSON value: "), F.substring(text, 1, 80))
-    return F.when(bad, F.raise_error(message)).otherwise(parsed)
+
+    def parsed(kind: Column) -> Column:
+        value = F.when(kind.isin(OBJECT, ARRAY, SCALAR), F.try_parse_json(text))
+        return F.when(kind.isin(EMPTY, MALFORMED), F.raise_error(message)).otherwise(value) if strict else value
+
+    return by_kind(text, parsed)

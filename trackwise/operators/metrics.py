@@ -85,13 +85,12 @@ def heavy_users(events: DataFrame, tz: str = "UTC", min_share: float = 0.01) ->
     Columns: ``day, uid, pv, day_rows, share``. Rows with a null user count in the day's
     total but name no user. The day totals are a separate aggregate (one row per day) joined
     back on the day, rather than a window over each day's users, so no day's users are ever
-    gathered in one task; the join broadcasts the totals when Adaptive Query Execution
-    measures them small, as one row per day usually is.
+    gathered in one task. The totals are broadcast: the calendar's days bound their rows.
     """
     dated = with_day(events, tz)
     totals = dated.groupBy("day").agg(F.count(F.lit(1)).alias("day_rows"))
     per_user = dated.where(F.col("uid").isNotNull()).groupBy("day", "uid").agg(F.count(F.lit(1)).alias("pv"))
-    shares = per_user.join(totals, "day").withColumn("share", F.col("pv") / F.col("day_rows"))
+    shares = per_user.join(F.broadcast(totals), "day").withColumn("share", F.col("pv") / F.col("day_rows"))
     return shares.where(F.col("share") >= F.lit(min_share)).select("day", "uid", "pv", "day_rows", "share")
 
 

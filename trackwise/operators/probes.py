@@ -201,3 +201,24 @@ def tag_crossover_users(log: DataFrame) -> DataFrame:
         .groupBy("ab_tag")
         .agg(F.count(F.lit(1)).alias("users"), F.count_if(F.col("_values") > 1).alias("crossover_users"))
     )
+
+
+def tag_arm_balance(
+    log: DataFrame, arm_a: str, arm_b: str, first: str | _dt.date, last: str | _dt.date, tz: str = "UTC"
+) -> DataFrame:
+    """How evenly a test's users fall on its two arms: ``only_a, only_b, both, chi_square``.
+
+    Users are those whose rows carry an arm's tag on a day of ``[first, last]`` in ``tz``.
+    ``chi_square`` compares the users of one arm only with an even split, and is null when
+    there are none. Always one row.
+    """
+    tag = experiment_tag(F.col("ext_body"))
+    rows = log.where(in_span(F.col("created_at"), first, last, tz) & F.col("uid").isNotNull()).select("uid", tag.alias("tag"))
+    users = rows.where(F.col("tag").isin(arm_a, arm_b)).groupBy("uid").agg(
+        F.bool_or(F.col("tag") == arm_a).alias("a"), F.bool_or(F.col("tag") == arm_b).alias("b")
+    )
+    counts = users.agg(
+        F.count_if(~F.col("b")).alias("only_a"), F.count_if(~F.col("a")).alias("only_b"), F.count_if(F.col("a") & F.col("b")).alias("both")
+    )
+    apart = (F.col("only_a") - F.col("only_b")).cast("double")
+    return counts.withColumn("chi_square", F.try_divide(apart * apart, F.col("only_a") + F.col("only_b")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,32 +49,36 @@ def epoch_quality(track: DataFrame, user: DataFrame, lo: int = SPAN_LO, hi: int
     return both.groupBy("source", "status").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def _content(log: DataFrame, id_col: str) -> Column:
+    """A 256-bit digest of every column but the id. Null columns are left out of the digested
+    text, so null differs from empty text."""
+    others = [F.col(c) for c in log.columns if c != id_col]
+    return F.unhex(F.sha2(F.to_json(F.struct(*others)), 256))
+
+
 def retry_duplicates(log: DataFrame, id_col: str = "event_id") -> DataFrame:
     """Groups of rows equal in every column but the id: ``first_event_id, copies``.
 
-    Grouping treats two nulls as equal and compares text exactly. Rows are grouped by the
-    full row, so the shuffle carries each distinct row once per task after the map-side
-    partial aggregate.
+    Two nulls are equal and text is compared exactly. Rows are grouped by a digest, so the
+    shuffle carries 32 bytes per distinct row and task, never the payloads.
     """
-    others = [c for c in log.columns if c != id_col]
     return (
-        log.groupBy(*others)
+        log.groupBy(_content(log, id_col).alias("_content"))
         .agg(F.min(id_col).alias("first_event_id"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("first_event_id", "copies")
     )
 
 
-def without_retries(log: DataFrame, id_col: str = "event_id") -> DataFrame:
-    """The log with each group of client retries (rows equal in every column but the id)
-    collapsed to its first row, the one with the smallest id.
+def without_retries(log: DataFrame, columns: Sequence[str], id_col: str = "event_id") -> DataFrame:
+    """``id_col`` and ``columns`` of the log, with each group of client retries (rows equal in
+    every column but the id) collapsed to its first row, the one with the smallest id.
 
-    Planned as an aggregate on all other columns, so each task collapses its own copies
-    before the shuffle: a group of copies holding a third of the log crosses the shuffle
-    as one row per task.
+    Planned as an aggregate, so each task collapses its own copies before the shuffle, which
+    carries the digest and the columns asked for.
     """
-    others = [c for c in log.columns if c != id_col]
-    return log.groupBy(*others).agg(F.min(id_col).alias(id_col)).select(*log.columns)
+    kept = log.groupBy(_content(log, id_col).alias("_content"), *columns).agg(F.min(id_col).alias(id_col))
+    return kept.select(id_col, *columns)
 
 
 def event_name_pairs(log: DataFrame) -> DataFrame:

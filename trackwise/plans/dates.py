@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackwise.functions.dates import YMD, clock_text_to_epoch_millis, is_clock_text, parse_date, text_to_date
-from trackwise.functions.epoch import MAX_EPOCH, MIN_EPOCH, epoch_to_date, epoch_to_utc_wall
+from trackwise.functions.epoch import MAX_EPOCH, MIN_EPOCH, epoch_to_date, epoch_to_utc_wall, text_epoch_to_utc_wall
 from trackwise.operators import dated
 from trackwise.operators.conform import with_run_time
-from trackwise.sources.logs import payload_track_log, track_log
+from trackwise.sources.logs import track_log, user_log
 
 
 def epoch_to_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,6 +54,12 @@ def run_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_run_time(track_log(spark, tables_dir).select("event_id"), "run_ts")
 
 
+def text_epoch_to_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user log with its epoch text as UTC wall time, fractions kept."""
+    ts = text_epoch_to_utc_wall(F.col("created_at")).alias("ts_utc")
+    return user_log(spark, tables_dir).select("uid", ts, "event")
+
+
 def late_arrivals(spark: SparkSession, tables_dir: str, tz: str = "+08:00", min_days: int = 1) -> DataFrame:
     """Rows that arrived at least ``min_days`` after their event's date.
 
@@ -70,7 +76,7 @@ def late_arrivals(spark: SparkSession, tables_dir: str, tz: str = "+08:00", min_
 
 def client_clock_skew(spark: SparkSession, tables_dir: str, tz: str = "+08:00") -> DataFrame:
     """Seconds between the device clock text and the logged epoch: ``event_id, skew_seconds``."""
-    log = payload_track_log(spark, tables_dir)
+    log = track_log(spark, tables_dir)
     created = F.col("created_at")
     in_range = created.between(MIN_EPOCH, MAX_EPOCH)
     client_ms = clock_text_to_epoch_millis(F.col("client_time"), tz)

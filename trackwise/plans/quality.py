@@ -34,7 +34,7 @@ def retry_free_pv_uv(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> D
     """Page views and exact unique users per day and event from the tracking log, with each
     group of client retries counted once: set beside the plain figures, it shows how much
     retries inflate page views. Columns: ``day, event, pv, uv``."""
-    deduped = quality.without_retries(track_log(spark, tables_dir)).select("uid", "created_at", "event")
+    deduped = quality.without_retries(track_log(spark, tables_dir), ["uid", "created_at", "event"])
     return metrics.daily_pv_uv_series(deduped, tz)
 
 

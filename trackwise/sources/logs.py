@@ -97,31 +97,6 @@ def feed_table(spark: SparkSession, name: str) -> DataFrame:
     return read_table(spark, name, FEED_SCHEMA)
 
 
-def spread_rows(df: DataFrame) -> DataFrame:
-    """``df`` spread over at least as many tasks as the session has cores.
-
-    A scan runs one task per input split, and a Parquet file holding a single row group (a
-    small table, or one freshly compacted) cannot be split: every per-row step on it, such
-    as parsing JSON payloads, would run on one core. When the scan gives fewer tasks than
-    the default parallelism, the rows are dealt round-robin over that many tasks first.
-    Columns and filters applied later still reach the scan. A large table has far more
-    splits than cores, so its plan is left as it is and no shuffle is added. A session
-    that cannot report splits (Spark Connect has no RDDs) also gets the plan as it is.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df if splits >= cores else df.repartition(cores)
-
-
-def payload_track_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The tracking log for jobs that parse text of every row, the payload above all (JSON
-    checks, extraction, expansion) and the device clock text (see :func:`spread_rows`)."""
-    return spread_rows(track_log(spark, tables_dir))
-
-
 def track_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_track_log(spark, table_path(tables_dir, "track_log"))
 

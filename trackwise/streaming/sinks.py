@@ -29,5 +29,4 @@ def batch_partitions(path: str) -> Callable[[DataFrame, int], None]:
 
 def latest_values(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """From update-mode batches, the most recent values of every key: ``*keys, *values``."""
-    latest = F.max_by(F.struct(*values), F.col("batch_id"))
-    return updates.groupBy(*keys).agg(latest.alias("_latest")).select(*keys, "_latest.*")
+    return updates.groupBy(*keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in values])
