@@ -60,5 +60,11 @@ def gathered(batches) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def slot_counts(labels: np.ndarray, bounds: np.ndarray, slots: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """In how many rows labelled 1, and labelled 0, each slot occurs."""
-    positive = np.repeat(labels == 1, np.diff(bounds))
-    return np.bincount(slots[positive], minlength=size), np.bincount(slots[~positive], minlength=size)
+    counts = np.zeros((2, size), dtype=np.int64)
+    for lo in range(0, len(labels), 1000):  # counting widens the slots it is given
+        part = slice(lo, lo + 1000)
+        ends = bounds[lo : lo + 1001]
+        own, positive = slots[ends[0] : ends[-1]], np.repeat(labels[part] == 1, np.diff(ends))
+        counts[1] += np.bincount(own[positive], minlength=size)
+        counts[0] += np.bincount(own[~positive], minlength=size)
+    return counts[1], counts[0]

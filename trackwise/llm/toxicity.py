@@ -170,8 +170,8 @@ def toxicity_model(
             soft = np.clip([posterior.get(v, share) for v in votes.tolist()], 0.01, 0.99)
             # The row's own label is one more voter, right all but once in a thousand times.
             soft = sigmoid(np.log(soft / (1 - soft)) + np.where(labels == 1, 1, -1) * np.log(999))
-            entry = voter_of.value[slots] >= 0
-            bounds, slots = np.concatenate([[0], np.cumsum(entry)])[bounds], slots[entry]
+            entry = np.flatnonzero(voter_of.value[slots] >= 0)
+            bounds, slots = np.searchsorted(entry, bounds), slots[entry]
             # A row counts for either class as far as its posterior label says.
             rows = np.repeat(np.flatnonzero(~held), 2)
             own = np.concatenate([slots[bounds[i] : bounds[i + 1]] for i in rows])
