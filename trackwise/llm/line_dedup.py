@@ -33,10 +33,9 @@ def drop_shared_lines(
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     lines = F.split("text", "\n", -1)
     hashed = F.transform(
-        lines,
-        lambda line: F.when(
-            F.char_length(_line_key(line)) >= min_length,
-            F.struct(F.xxhash64(_line_key(line)).alias("h"), F.xxhash64(F.lit(1), _line_key(line)).alias("g")),
+        F.transform(lines, _line_key),
+        lambda key: F.when(
+            F.char_length(key) >= min_length, F.struct(F.xxhash64(key).alias("h"), F.xxhash64(F.lit(1), key).alias("g"))
         ),
     )
     # Rows are told apart by id and text: equal rows lose the same lines.
