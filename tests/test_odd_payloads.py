@@ -15,7 +15,8 @@ from trackwise.functions.epoch import text_epoch_to_utc_wall
 from trackwise.functions.payload import OBJECT, as_json, json_kind
 from trackwise.operators import metrics, payloads, probes, quality
 from trackwise.plans import tables
-from trackwise.sources.logs import TRACK_SCHEMA, USER_SCHEMA
+from trackwise.sources.logs import FEED_SCHEMA, TRACK_SCHEMA, USER_SCHEMA, feed_stream
+from trackwise.streaming import feed as feed_job
 
 LONG = "7" * 5000
 
@@ -104,3 +105,21 @@ def test_rerun_of_a_day_without_rows_clears_it(spark, tmp_path):
     _track(spark, [(2, 1, day - 86400, None)]).write.mode("overwrite").parquet(f"{logs}/track_log.parquet")
     tables.refresh_daily_series(spark, logs, series, ["2025-03-18"])
     assert [str(r.day) for r in tables.read_daily_series(spark, series).collect()] == ["2025-03-17"]
+
+
+def test_an_older_delivery_after_compaction_replaces_nothing(spark, tmp_path):
+    def deliver(name, feed_id, hour, event_id, uid):
+        line = '{"event_id": %d, "uid": %d}' % (event_id, uid)
+        row = (feed_id, dt.datetime(2025, 3, 18, hour), line)
+        spark.createDataFrame([row], FEED_SCHEMA).write.parquet(str(tmp_path / name / "landing"))
+        stream = feed_stream(spark, str(tmp_path / name / "landing"))
+        changes = str(tmp_path / name / "changes")
+        feed_job.start_feed_upsert(stream, changes, str(tmp_path / name / "checkpoint"), available_now=True).awaitTermination()
+        return changes
+
+    base = _track(spark, [(1, 10, 5, None), (2, 20, 5, None)])
+    feed_job.compact(spark, base, deliver("first", 7, 12, 1, 11), str(tmp_path / "base"))
+    compacted = spark.read.parquet(str(tmp_path / "base"))
+    for name, feed_id, hour, event_id, want in (("older", 8, 9, 1, {1: 11, 2: 20}), ("newer", 9, 13, 1, {1: 99, 2: 20}), ("other", 3, 1, 2, {1: 11, 2: 99})):
+        changes = deliver(name, feed_id, hour, event_id, 99)
+        assert {r.event_id: r.uid for r in feed_job.current_track_log(spark, compacted, changes).collect()} == want

@@ -12,15 +12,13 @@ time keeps reads short; that is :func:`compact`.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackwise.operators.merge import latest_per_key, upsert
 from trackwise.sources.feed import parse_feed
-from trackwise.sources.logs import TRACK_COLUMNS
+from trackwise.sources.logs import TRACK_COLUMNS, TRACK_SCHEMA
 
 _CHANGE_COLUMNS = ("feed_id", "received_at", *TRACK_COLUMNS)
 
@@ -59,23 +57,45 @@ def start_feed_upsert(
     return writer.start()
 
 
+def _landed(spark: SparkSession, changes_path: str) -> DataFrame:
+    schema = f"feed_id bigint, received_at timestamp, {TRACK_SCHEMA}, line string, reason string, batch_id bigint, outcome string"
+    return spark.read.schema(schema).parquet(changes_path)
+
+
 def changes(spark: SparkSession, changes_path: str) -> DataFrame:
     """Valid deliveries landed so far: ``feed_id, received_at`` and the tracking-log columns."""
-    return spark.read.parquet(changes_path).where(F.col("outcome") == "valid").select(*_CHANGE_COLUMNS)
+    return _landed(spark, changes_path).where(F.col("outcome") == "valid").select(*_CHANGE_COLUMNS)
 
 
 def quarantined(spark: SparkSession, changes_path: str) -> DataFrame:
     """Lines that failed the checks: ``feed_id, received_at, line, reason``."""
-    return spark.read.parquet(changes_path).where(F.col("outcome") == "quarantine").select(
+    return _landed(spark, changes_path).where(F.col("outcome") == "quarantine").select(
         "feed_id", "received_at", "line", "reason"
     )
 
 
+def _merged(spark: SparkSession, base: DataFrame, changes_path: str) -> DataFrame:
+    """The current table with the delivery each row came from (null for rows of the first base)."""
+    if "received_at" not in base.columns:
+        base = base.select(F.lit(None).cast("bigint").alias("feed_id"), F.lit(None).cast("timestamp").alias("received_at"), *TRACK_COLUMNS)
+    latest = latest_per_key(changes(spark, changes_path))
+    held = base.where("received_at is not null").select("event_id", F.struct("received_at", "feed_id").alias("_held"))
+    newer = F.col("_held").isNull() | (F.struct("received_at", "feed_id") > F.col("_held"))
+    return upsert(base, latest.join(held, "event_id", "left").where(newer).drop("_held"), columns=_CHANGE_COLUMNS)
+
+
 def current_track_log(spark: SparkSession, base: DataFrame, changes_path: str) -> DataFrame:
-    """The tracking log as of the last committed batch: one row per ``event_id``."""
-    return upsert(base, latest_per_key(changes(spark, changes_path)))
+    """The tracking log as of the last committed batch: one row per ``event_id``.
+
+    ``base`` is the log before any delivery, or a table written by :func:`compact`.
+    """
+    return _merged(spark, base, changes_path).select(*TRACK_COLUMNS)
 
 
 def compact(spark: SparkSession, base: DataFrame, changes_path: str, out_path: str) -> None:
-    """Write the current tracking log as a new base table at ``out_path``."""
-    current_track_log(spark, base, changes_path).write.mode("errorifexists").parquet(os.path.join(out_path))
+    """Write the current tracking log as a new base table at ``out_path``.
+
+    Each row keeps the ``received_at`` and ``feed_id`` of its delivery, so that an older
+    delivery of the same event, landing in a new change table later, does not replace it.
+    """
+    _merged(spark, base, changes_path).write.mode("errorifexists").parquet(out_path)
