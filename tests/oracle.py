@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("track_log", "user_log", "track_log_feed")
+TABLES = ("track_log", "user_log", "track_log_feed", "ab_assignment")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

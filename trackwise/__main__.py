@@ -16,7 +16,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from trackwise.plans import dates, feed, payloads, probes, quality, reports, tables, views
+from trackwise.plans import dates, feed, payloads, probes, quality, reports, tables, users, views
 
 JOBS = {
     "daily_pv_uv": reports.daily_pv_uv,
@@ -63,6 +63,11 @@ JOBS = {
     "payload_quarantine": tables.payload_quarantine,
     "track_log_ingest": feed.track_log_ingest,
     "track_log_upsert": feed.track_log_upsert,
+    "daily_series_refresh": feed.daily_series_refresh,
+    "user_sessions": users.user_sessions,
+    "topup_funnel": users.topup_funnel,
+    "user_retention": users.user_retention,
+    "experiment_readout": users.experiment_readout,
     "log_scan": views.log_scan,
     "log_project": views.log_project,
     "filter_event": views.filter_event,

@@ -150,3 +150,14 @@ WITH c AS (
 SELECT event_id, CAST(client_ms - created_at * 1000 AS DOUBLE) / 1000.0 AS skew_seconds
 FROM c WHERE client_ms IS NOT NULL
 """
+
+TEXT_EPOCH_TO_TIMESTAMP_SQL = r"""
+WITH t AS (
+  SELECT uid, event, trim(created_at, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS text FROM user_log),
+m AS (
+  SELECT uid, event, CASE WHEN regexp_full_match(text, '[+-]?[0-9]+(\.[0-9]+)?')
+                          THEN TRY_CAST(TRY_CAST(text AS DECIMAL(30, 6)) * 1000000 AS BIGINT) END AS micros
+  FROM t)
+SELECT uid, CASE WHEN micros BETWEEN -62135596800000000 AND 253402300799999999 THEN make_timestamp(micros) END AS ts_utc, event
+FROM m
+"""

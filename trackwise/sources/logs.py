@@ -33,6 +33,7 @@ TRACK_SCHEMA = (
 )
 USER_SCHEMA = "uid bigint, created_at string, event string"
 FEED_SCHEMA = "feed_id bigint, received_at timestamp, line string"
+ASSIGNMENT_SCHEMA = "uid bigint, experiment string, variant string, assigned_at bigint"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -109,6 +110,11 @@ def track_log_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_feed(spark, table_path(tables_dir, "track_log_feed"))
 
 
+def ab_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged experiment assignments: which user was given which variant, and when."""
+    return _read(spark, table_path(tables_dir, "ab_assignment"), ASSIGNMENT_SCHEMA)
+
+
 def track_log_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The tracking log as a stream of Parquet files landing in ``landing_dir``."""
     reader = spark.readStream.schema(TRACK_SCHEMA)
