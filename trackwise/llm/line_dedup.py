@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackwise.llm.store import land
+
 _BLANKS = " \t\n\x0b\x0c\r"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -48,6 +50,9 @@ def drop_shared_lines(
         .where(F.col("n") >= documents)
         .select("h", "g")
     )
+    # Once written, its size is known: Spark sends a small table to every task, and splits the
+    # rows of a very common line over several tasks when it shuffles for a large one.
+    frequent = land(frequent, "line_dedup")
     dropped = (
         rows.select("u", "v", F.posexplode(hashed).alias("at", "key"))
         .where("key is not null")
