@@ -2,16 +2,19 @@
 
 Each micro-batch of feed lines is parsed and checked once (see
 :mod:`trackwise.sources.feed`) and written, valid and quarantined lines together, under a
-``batch_id`` partition of a change table. A replayed batch rewrites its own partition, so
-restarts give the same table. The current tracking log is the base table with, per
-``event_id``, the latest valid delivery across all batches applied on top (latest
-``received_at``, ties to the larger ``feed_id``), so an older delivery arriving later in
-the stream never overrides a newer one. Folding the changes into a new base from time to
-time keeps reads short; that is :func:`compact`.
+``batch_id`` partition. Every so many batches the tracking log itself is written anew with
+the deliveries since the last time merged in (see :mod:`trackwise.streaming.sinks`). The
+current log is that table with the few batches after it applied on top.
+
+Per ``event_id`` the latest valid delivery wins (latest ``received_at``, ties to the larger
+``feed_id``). Merged rows keep both, so an older delivery that arrives later in the stream
+never replaces a newer one, whether that one is merged already or not.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,83 +22,77 @@ from pyspark.sql.streaming import StreamingQuery
 from trackwise.operators.merge import latest_per_key, upsert
 from trackwise.sources.feed import parse_feed
 from trackwise.sources.logs import TRACK_COLUMNS, TRACK_SCHEMA
+from trackwise.streaming.sinks import FOLD_EVERY, newest_fold, replace_partitions, write_fold, written
 
-_CHANGE_COLUMNS = ("feed_id", "received_at", *TRACK_COLUMNS)
+_MERGED_SCHEMA = f"feed_id bigint, received_at timestamp, {TRACK_SCHEMA}"
+_MERGED_COLUMNS = ("feed_id", "received_at", *TRACK_COLUMNS)
 
 
-def _write_batch(path: str):
+def _write_batch(base: DataFrame, path: str, fold_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_feed(batch)
         valid = F.col("reason").isNull()
         out = parsed.select(
-            *[F.when(valid, F.col(c)).alias(c) if c in TRACK_COLUMNS else F.col(c) for c in _CHANGE_COLUMNS],
+            *[F.when(valid, F.col(c)).alias(c) if c in TRACK_COLUMNS else F.col(c) for c in _MERGED_COLUMNS],
             F.when(~valid, F.col("line")).alias("line"),
             "reason",
             F.when(valid, F.lit("valid")).otherwise(F.lit("quarantine")).alias("outcome"),
             F.lit(batch_id).alias("batch_id"),
         )
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id", "outcome")
-            .parquet(path)
-        )
+        replace_partitions(out, os.path.join(path, "batches"), "batch_id", "outcome")
+        if (batch_id + 1) % fold_every == 0:
+            write_fold(_merged(base, path, before=batch_id), path, batch_id)
 
     return write
 
 
 def start_feed_upsert(
     feed: DataFrame,
-    changes_path: str,
+    base: DataFrame,
+    table_path: str,
     checkpoint_path: str,
     available_now: bool = False,
     processing_time: str = "1 minute",
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
-    """Start landing checked feed deliveries, batch by batch, in the change table."""
-    writer = feed.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(_write_batch(changes_path))
+    """Start merging feed deliveries into the tracking log kept at ``table_path``.
+
+    ``base`` is the log before any delivery. It is read until the first merge is written.
+    """
+    write = _write_batch(base, table_path, fold_every)
+    writer = feed.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
-def _landed(spark: SparkSession, changes_path: str) -> DataFrame:
-    schema = f"feed_id bigint, received_at timestamp, {TRACK_SCHEMA}, line string, reason string, batch_id bigint, outcome string"
-    return spark.read.schema(schema).parquet(changes_path)
-
+def _landed(spark: SparkSession, table_path: str) -> DataFrame:
+    schema = f"{_MERGED_SCHEMA}, line string, reason string, batch_id bigint, outcome string"
+    return written(spark, os.path.join(table_path, "batches"), schema)
 
-def changes(spark: SparkSession, changes_path: str) -> DataFrame:
-    """Valid deliveries landed so far: ``feed_id, received_at`` and the tracking-log columns."""
-    return _landed(spark, changes_path).where(F.col("outcome") == "valid").select(*_CHANGE_COLUMNS)
 
-
-def quarantined(spark: SparkSession, changes_path: str) -> DataFrame:
+def quarantined(spark: SparkSession, table_path: str) -> DataFrame:
     """Lines that failed the checks: ``feed_id, received_at, line, reason``."""
-    return _landed(spark, changes_path).where(F.col("outcome") == "quarantine").select(
+    return _landed(spark, table_path).where(F.col("outcome") == "quarantine").select(
         "feed_id", "received_at", "line", "reason"
     )
 
 
-def _merged(spark: SparkSession, base: DataFrame, changes_path: str) -> DataFrame:
-    """The current table with the delivery each row came from (null for rows of the first base)."""
-    if "received_at" not in base.columns:
-        base = base.select(F.lit(None).cast("bigint").alias("feed_id"), F.lit(None).cast("timestamp").alias("received_at"), *TRACK_COLUMNS)
-    latest = latest_per_key(changes(spark, changes_path))
-    held = base.where("received_at is not null").select("event_id", F.struct("received_at", "feed_id").alias("_held"))
+def _merged(base: DataFrame, table_path: str, before: int | None = None) -> DataFrame:
+    """The current table with the delivery each row came from (null for rows of ``base``)."""
+    spark = base.sparkSession
+    table, last = newest_fold(spark, table_path, _MERGED_SCHEMA, before)
+    if last < 0:
+        table = base.select(F.lit(None).cast("bigint").alias("feed_id"), F.lit(None).cast("timestamp").alias("received_at"), *TRACK_COLUMNS)
+    later = _landed(spark, table_path).where((F.col("outcome") == "valid") & (F.col("batch_id") > last))
+    latest = latest_per_key(later.select(*_MERGED_COLUMNS))
+    held = table.where("received_at is not null").select("event_id", F.struct("received_at", "feed_id").alias("_held"))
     newer = F.col("_held").isNull() | (F.struct("received_at", "feed_id") > F.col("_held"))
-    return upsert(base, latest.join(held, "event_id", "left").where(newer).drop("_held"), columns=_CHANGE_COLUMNS)
+    return upsert(table, latest.join(held, "event_id", "left").where(newer).drop("_held"), columns=_MERGED_COLUMNS)
 
 
-def current_track_log(spark: SparkSession, base: DataFrame, changes_path: str) -> DataFrame:
+def current_track_log(base: DataFrame, table_path: str) -> DataFrame:
     """The tracking log as of the last committed batch: one row per ``event_id``.
 
-    ``base`` is the log before any delivery, or a table written by :func:`compact`.
-    """
-    return _merged(spark, base, changes_path).select(*TRACK_COLUMNS)
-
-
-def compact(spark: SparkSession, base: DataFrame, changes_path: str, out_path: str) -> None:
-    """Write the current tracking log as a new base table at ``out_path``.
-
-    Each row keeps the ``received_at`` and ``feed_id`` of its delivery, so that an older
-    delivery of the same event, landing in a new change table later, does not replace it.
+    ``base`` is the log that :func:`start_feed_upsert` was given.
     """
-    _merged(spark, base, changes_path).write.mode("errorifexists").parquet(out_path)
+    return _merged(base, table_path).select(*TRACK_COLUMNS)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trackwise.operators.probes import tag_matches
-from trackwise.sources.logs import TRACK_COLUMNS
+from trackwise.sources.logs import TRACK_COLUMNS, TRACK_SCHEMA
+from trackwise.streaming.sinks import written
 
 
 def empty_tag_matches(stream: DataFrame, event_name: str = "profile_topup", value: str = "") -> DataFrame:
@@ -42,4 +43,4 @@ def start_tag_probe(
 
 def read_tag_probe(spark: SparkSession, sink_path: str) -> DataFrame:
     """What the probe has captured so far (only committed batches are visible)."""
-    return spark.read.parquet(sink_path).select(*TRACK_COLUMNS)
+    return written(spark, sink_path, TRACK_SCHEMA).select(*TRACK_COLUMNS)

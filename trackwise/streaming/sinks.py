@@ -1,32 +1,73 @@
-"""Idempotent micro-batch sinks for streaming aggregates."""
+"""Idempotent micro-batch tables that are folded as they grow.
+
+Every micro-batch writes its rows under a ``batch_id`` partition. A batch replayed after a
+failure rewrites exactly its own partition (dynamic overwrite), so a restarted query neither
+loses nor doubles a batch. Every so many batches the table's current state is written as one
+fold, under the number of the last batch it covers. Readers take the newest fold and the
+batches after it, so a read costs the state and a few batches, however long the stream has
+run. A fold appears by one rename; one that was cut off is written again when its batch is
+replayed. Folds and batches that a newer fold covers are no longer read by new queries.
+"""
 
 from __future__ import annotations
 
+import os
+import re
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+FOLD_EVERY = 20
 
-def batch_partitions(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` writer: each micro-batch's rows under its own ``batch_id`` partition.
 
-    A batch replayed after a failure rewrites exactly its own partition (dynamic partition
-    overwrite), so a restarted query neither loses nor doubles a batch.
-    """
+def replace_partitions(df: DataFrame, path: str, *partitions: str) -> None:
+    """Write ``df`` partitioned at ``path``, replacing only the partitions it has rows for."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
 
-    return write
+def written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``; without rows as long as nothing has been written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def write_fold(state: DataFrame, path: str, batch_id: int) -> None:
+    """Keep ``state`` as the table's content after batch ``batch_id``."""
+    replace_partitions(state.withColumn("through", F.lit(batch_id)), os.path.join(path, "folds"), "through")
+
+
+def newest_fold(spark: SparkSession, path: str, schema: str, before: int | None = None) -> tuple[DataFrame, int]:
+    """The newest fold (of those that end before batch ``before``) and the last batch it covers;
+    no rows and -1 if there is none."""
+    folds = written(spark, os.path.join(path, "folds"), f"{schema}, through bigint")
+    ends = {int(end) for file in folds.inputFiles() for end in re.findall(r"/through=(\d+)/", file)}
+    last = max((end for end in ends if before is None or end < before), default=-1)
+    return folds.where(F.col("through") == last).drop("through"), last
 
 
-def latest_values(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """From update-mode batches, the most recent values of every key: ``*keys, *values``."""
-    return updates.groupBy(*keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in values])
+def latest_values(spark: SparkSession, path: str, schema: str, keys: list[str], before: int | None = None) -> DataFrame:
+    """The most recent values of every key: the columns of ``schema``, and ``batch_id``."""
+    stored = f"{schema}, batch_id bigint"
+    folded, last = newest_fold(spark, path, stored, before)
+    later = written(spark, os.path.join(path, "batches"), stored).where(F.col("batch_id") > last)
+    values = [name for name in StructType.fromDDL(schema).fieldNames() if name not in keys]
+    latest = [F.max_by(value, "batch_id").alias(value) for value in values]
+    return folded.unionByName(later).groupBy(*keys).agg(*latest, F.max("batch_id").alias("batch_id"))
+
+
+def keep_latest(path: str, schema: str, keys: list[str], fold_every: int = FOLD_EVERY) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer of update-mode aggregates, read with :func:`latest_values`."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), os.path.join(path, "batches"), "batch_id")
+        if (batch_id + 1) % fold_every == 0:
+            write_fold(latest_values(batch.sparkSession, path, schema, keys, before=batch_id), path, batch_id)
+
+    return write

@@ -3,8 +3,8 @@
 The streaming query runs the same aggregation as the batch summary
 (:func:`trackwise.operators.probes.tag_state_summary`): its state holds one row per day and
 event name, so it stays small whatever the traffic, and late rows simply update their own
-day. Each micro-batch emits the groups it changed (update mode) under its own ``batch_id``
-partition; the current summary is the latest values of every group.
+day. Each micro-batch emits the groups it changed (update mode); the current summary is the latest
+values of every group (see :mod:`trackwise.streaming.sinks`).
 """
 
 from __future__ import annotations
@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trackwise.operators.probes import tag_state_summary
-from trackwise.streaming.sinks import batch_partitions, latest_values
+from trackwise.streaming.sinks import FOLD_EVERY, keep_latest, latest_values
 
 _KEYS = ["day", "event_name"]
-_VALUES = ["rows", "empty_tag", "other_tag", "no_tag"]
+_COUNTS = "day date, event_name string, rows bigint, empty_tag bigint, other_tag bigint, no_tag bigint"
 
 
 def start_tag_state_summary(
@@ -26,13 +26,14 @@ def start_tag_state_summary(
     tz: str = "UTC",
     available_now: bool = False,
     processing_time: str = "1 minute",
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
     """Start maintaining the tag-state counts of a tracking-log stream at ``counts_path``."""
     writer = (
         tag_state_summary(stream, tz)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(batch_partitions(counts_path))
+        .foreachBatch(keep_latest(counts_path, _COUNTS, _KEYS, fold_every))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
@@ -40,4 +41,4 @@ def start_tag_state_summary(
 
 def read_tag_state_summary(spark: SparkSession, counts_path: str) -> DataFrame:
     """The current summary: ``day, event_name, rows, empty_tag, other_tag, no_tag``."""
-    return latest_values(spark.read.parquet(counts_path), _KEYS, _VALUES)
+    return latest_values(spark, counts_path, _COUNTS, _KEYS).drop("batch_id")
