@@ -266,8 +266,10 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80
 ) -> DataFrame:
-    """The rows of ``docs``, all columns, without those linked to a row of a smaller id (see
-    :func:`near_duplicate_classes`). Rows with a null id stay."""
-    classes = near_duplicate_classes(docs, id_col, text_col, size, percent)
-    others = classes.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(others, id_col, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The rows of ``docs``, all columns, of which one text stays for each class of
+    :func:`near_duplicate_classes`, that of the smallest id. Rows with a null id stay. Rows
+    repeating an id are told apart by their text; those that repeat both stay or go together."""
+    key = F.when(docs[id_col].isNotNull(), F.struct(docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("text")))
+    classes = near_duplicate_classes(docs.select(key.alias("key"), docs[text_col].alias("text")), "key", "text", size, percent)
+    others = classes.where("key != component_id").select("key")
+    return docs.join(others, key == others["key"], "left_anti")
