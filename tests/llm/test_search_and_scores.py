@@ -56,6 +56,31 @@ def test_license_places_and_labels(spark):
     }
 
 
+def _labels(spark, texts):
+    rows = license_labels(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [r.labels for r in sorted(rows, key=lambda r: r.doc_id)]
+
+
+def test_licenses_of_one_family_are_told_apart(spark):
+    texts = {
+        "This work is licensed under a Creative Commons Attribution 4.0 International License. To view": "cc-by",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License. To view": "cc-by-nc",
+        "licensed under the GNU Lesser General Public License version 3 or later": "lgpl-3",
+        "licensed under the GNU General Public License version 3 or later": "gpl-3",
+        "It is subject to the terms of the Mozilla Public License, v. 2.0. If a copy": "mpl-2",
+    }
+    assert _labels(spark, texts) == list(texts.values())
+    others = [
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License. To view",
+        "licensed under the GNU General Public License version 2 or later",
+        "It is subject to the terms of the Mozilla Public License, v. 1.1. If a copy",
+        "free of charge, to any person or organization obtaining a copy of the software. Permission is hereby granted, free of charge, "
+        "to any person or organization obtaining a copy of the software",
+    ]
+    wrong = {"cc-by", "cc-by-nc", "gpl-3", "lgpl-3", "mpl-2", "mit"}
+    assert [x for x in _labels(spark, others) if x in wrong] == []
+
+
 def test_budget_moves_to_siblings_first(spark):
     rows = [(i, "a", "x", 10) for i in range(10)] + [(100 + i, "a", "y", 10) for i in range(1000)] + [(2000 + i, "b", None, 10) for i in range(1000)]
     docs = spark.createDataFrame(rows, "doc_id long, top string, low string, size long")

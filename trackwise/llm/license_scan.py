@@ -6,7 +6,9 @@ template has. Template words are ordered by how often they occur in the whole co
 first. A matching block must hold one of the template's first few words in that order (the
 prefix), so only the surroundings of those words are looked at; texts shorter than the
 matches needed are passed over (length), and so are places whose neighbourhood has too few
-words left (position). What remains is verified word by word.
+words left (position). Licenses of one family share most of their words, so a block must also
+hold, word for word, what tells its license from the others, such as the full name and the
+version. What remains is verified word by word.
 """
 
 from __future__ import annotations
@@ -26,12 +28,13 @@ from trackwise.llm.words import PUNCTUATION, slices, words
 @dataclass(frozen=True)
 class Template:
     """A notice and its label. With ``percent`` 100 and ``phrase``, its words must also stand in
-    order."""
+    order. Every phrase of ``telling`` must stand in the block as it is."""
 
     label: str
     text: str
     percent: int = 80
     phrase: bool = False
+    telling: tuple[str, ...] = ()
 
 
 # Names under which texts state their license.
@@ -43,22 +46,40 @@ PHRASES = (
 
 # Common notices, in their usual wording.
 NOTICES = (
-    Template("apache-2", "Licensed under the Apache License, Version 2.0"),
-    Template("cc-by", "licensed under a Creative Commons Attribution 4.0 International License", 100),
-    Template("cc-by-nc", "This work is licensed under a Creative Commons Attribution NonCommercial 4.0 International License"),
-    Template("gpl-3", "licensed under the GNU General Public License version 3"),
-    Template("lgpl-3", "licensed under the GNU Lesser General Public License version 3", 100),
-    Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    Template("apache-2", "Licensed under the Apache License, Version 2.0", telling=("apache license", "2")),
+    Template("cc-by", "licensed under a Creative Commons Attribution 4.0 International License", telling=("attribution 4.0",)),
+    Template(
+        "cc-by-nc",
+        "This work is licensed under a Creative Commons Attribution NonCommercial 4.0 International License",
+        telling=("attribution noncommercial 4.0",),
+    ),
+    Template("gpl-3", "licensed under the GNU General Public License version 3", telling=("gnu general public license", "version 3")),
+    Template("lgpl-3", "licensed under the GNU Lesser General Public License version 3", telling=("gnu lesser general public license", "version 3")),
+    Template(
+        "mit",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        telling=("copy of this software",),
+    ),
     Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    Template("mpl-2", "subject to the terms of the Mozilla Public License, v. 2.0"),
+    Template("mpl-2", "subject to the terms of the Mozilla Public License, v. 2.0", telling=("mozilla public license", "2.0")),
 )
 
 
+def _phrase_places(words_: np.ndarray, phrase: np.ndarray, hits: dict[int, np.ndarray]) -> np.ndarray:
+    """Where ``phrase`` starts in ``words_``, in order."""
+    at = hits[int(phrase[0])]
+    at = at[at + len(phrase) <= len(words_)]
+    for k in range(1, len(phrase)):
+        at = at[words_[at + k] == phrase[k]]
+    return at
+
+
 class _Prepared:
-    """A template's word hashes, the corpus order of its distinct words, and its prefix."""
+    """A template's word hashes, those of its telling phrases, the corpus order of its distinct
+    words, and its prefix."""
 
-    def __init__(self, template: Template, hashes: np.ndarray, counts: dict[int, int]):
-        self.template, self.hashes = template, hashes
+    def __init__(self, template: Template, hashes: np.ndarray, telling: list[np.ndarray], counts: dict[int, int]):
+        self.template, self.hashes, self.telling = template, hashes, telling
         self.order = np.array(sorted(set(hashes.tolist()), key=lambda h: (counts.get(h, 0), h)), dtype=np.uint64)
         self.needed = -(-len(self.order) * template.percent // 100)
         self.prefix = self.order[: len(self.order) - self.needed + 1]
@@ -66,12 +87,18 @@ class _Prepared:
     def places(self, words_: np.ndarray, first: np.ndarray, doc_of: np.ndarray, hits: dict[int, np.ndarray]):
         """``(start, share)`` of every matching block in a batch of texts."""
         size = len(self.hashes)
+        told = [_phrase_places(words_, phrase, hits) for phrase in self.telling]
+        if not all(map(len, told)):
+            return np.zeros(0, np.int64), np.zeros(0)
         at = np.concatenate([hits[h] for h in self.prefix.tolist()])
         lo, hi = first[doc_of[at]], first[doc_of[at] + 1]
         long_enough = hi - lo >= size
         at, lo, hi = at[long_enough], lo[long_enough], hi[long_enough]
         starts = at[:, None] - np.arange(size)
         starts = np.unique(starts[(starts >= lo[:, None]) & (starts + size <= hi[:, None])])
+        for phrase, spots in zip(self.telling, told):
+            following = np.append(spots, len(words_) + size)[np.searchsorted(spots, starts)]
+            starts = starts[following + len(phrase) <= starts + size]
         found, share = [np.zeros(0, np.int64)], [np.zeros(0)]
         for k in range(0, len(starts), 4096):
             part = starts[k : k + 4096]
@@ -103,8 +130,8 @@ def license_labels(
     are scanned like any other; an empty table gives no rows.
     """
     templates = [*phrases, *notices]
-    parts = words(pa.array([t.text for t in templates]), PUNCTUATION)
-    hashes = [parts.hashes[lo:hi] for lo, hi in zip(parts.first[:-1], parts.first[1:])]
+    parts = words(pa.array([text for t in templates for text in (t.text, *t.telling)]), PUNCTUATION)
+    hashes = iter([parts.hashes[lo:hi] for lo, hi in zip(parts.first[:-1], parts.first[1:])])
     vocabulary = np.unique(parts.hashes)
     # Words of the vocabulary are told by 16 bits first, which rules out nearly all others.
     likely = np.zeros(1 << 16, dtype=bool)
@@ -125,7 +152,7 @@ def license_labels(
 
     counted = docs.select(text_col).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()
     counts = {row.word % (1 << 64): row.n for row in counted}
-    prepared = [_Prepared(t, h, counts) for t, h in zip(templates, hashes)]
+    prepared = [_Prepared(t, next(hashes), [next(hashes) for _ in t.telling], counts) for t in templates]
 
     def scan(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = words(batch.column(1), PUNCTUATION)
