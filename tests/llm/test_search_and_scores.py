@@ -70,15 +70,49 @@ def test_licenses_of_one_family_are_told_apart(spark):
         "It is subject to the terms of the Mozilla Public License, v. 2.0. If a copy": "mpl-2",
     }
     assert _labels(spark, texts) == list(texts.values())
-    others = [
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License. To view",
-        "licensed under the GNU General Public License version 2 or later",
-        "It is subject to the terms of the Mozilla Public License, v. 1.1. If a copy",
+    others = {
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License. To view": "cc-by-sa",
+        "licensed under the GNU General Public License version 2 or later": "gpl-2",
+        "It is subject to the terms of the Mozilla Public License, v. 1.1. If a copy": "",
         "free of charge, to any person or organization obtaining a copy of the software. Permission is hereby granted, free of charge, "
-        "to any person or organization obtaining a copy of the software",
-    ]
-    wrong = {"cc-by", "cc-by-nc", "gpl-3", "lgpl-3", "mpl-2", "mit"}
-    assert [x for x in _labels(spark, others) if x in wrong] == []
+        "to any person or organization obtaining a copy of the software": "",
+    }
+    assert _labels(spark, others) == list(others.values())
+
+
+def test_standard_headers_and_first_lines_of_licenses(spark):
+    header = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+        "the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    )
+    commons = 'terms and conditions of this Creative Commons {} 4.0 International Public License ("Public License").'
+    legal = "Creative Commons Legal Code\n\n{} 3.0 Unported\n\n    CREATIVE COMMONS CORPORATION IS NOT A LAW FIRM AND DOES NOT PROVIDE"
+    texts = {
+        header.format("General Public License", "2"): "gpl-2",
+        header.format("General Public License", "3"): "gpl-3",
+        header.format("Library General Public License", "2"): "lgpl-2",
+        header.format("Lesser General Public License", "2.1"): "lgpl-2.1",
+        header.format("Lesser General Public License", "3"): "lgpl-3",
+        header.format("Affero General Public License", "3"): "agpl-3",
+        "GNU GENERAL PUBLIC LICENSE\n Version 2, June 1991": "gpl-2",
+        "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": "gpl-3",
+        "GNU LESSER GENERAL PUBLIC LICENSE\n Version 2.1, February 1999": "lgpl-2.1",
+        "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": "lgpl-3",
+        "GNU AFFERO GENERAL PUBLIC LICENSE\n Version 3, 19 November 2007": "agpl-3",
+        "GNU Free Documentation License\n Version 1.3, 3 November 2008": "gfdl",
+        "Mozilla Public License Version 2.0\n=====": "mpl-2",
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal": "cc0",
+        commons.format("Attribution"): "cc-by",
+        commons.format("Attribution-ShareAlike"): "cc-by-sa",
+        commons.format("Attribution-NonCommercial-NoDerivatives"): "cc-by-nc-nd",
+        legal.format("Attribution-ShareAlike"): "cc-by-sa",
+        legal.format("Attribution-NonCommercial"): "cc-by-nc",
+        # Mentions, as in the texts of other licenses.
+        "either the GNU General Public License, Version 2.0, the GNU Lesser General Public License, Version 2.1, the GNU Affero "
+        "General Public License, Version 3.0, or any later versions of those licenses.": "",
+        "with a work licensed under version 3 of the GNU Affero General Public License into a single combined work": "",
+    }
+    assert _labels(spark, texts) == list(texts.values())
 
 
 def test_budget_moves_to_siblings_first(spark):

@@ -44,24 +44,80 @@ PHRASES = (
     Template("cc-by-nc", "cc by nc", 100, True),
 )
 
-# Common notices, in their usual wording.
+
+def _gnu(label: str, name: str, version: str, date: str, before: str = "under") -> list[Template]:
+    """Short notices, the standard file header, and the first lines of the license text. Without
+    ``before``, a short text only speaks of the license."""
+    header = f"redistribute it and/or modify it under the terms of the {name} as published by the Free Software Foundation, either version {version}"
+    return [
+        Template(label, f"licensed under the {name} version {version}", telling=(before, name, f"version {version}")),
+        Template(label, f"licensed under the {name} v{version}", telling=(f"{name} v{version}",)),
+        Template(label, f"{header} of the License", telling=(name, f"version {version}")),
+        Template(label, f"{name} Version {version}, {date}", telling=(f"{name} version {version}", date[-4:])),
+    ]
+
+
+def _creative_commons(label: str, name: str) -> list[Template]:
+    """Notices of all versions, and the first lines of the license texts."""
+    found = []
+    for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        found += [
+            Template(label, f"licensed under a Creative Commons {name} {version} License", telling=(f"{name} {version}",)),
+            Template(label, f"{label} {version}", 100, telling=(f"{label} {version}",)),
+        ]
+    return [
+        *found,
+        Template(label, f"licensed under a Creative Commons {name} 3.0 Unported License", telling=(f"{name} 3.0",)),
+        Template(label, f"licensed under a Creative Commons {name} 4.0 International License", telling=(f"{name} 4.0",)),
+        Template(label, f"Creative Commons Legal Code {name} 3.0 Unported Creative Commons Corporation is not a law firm", telling=(f"{name} 3.0",)),
+        Template(label, f"Creative Commons {name} 4.0 International Public License", telling=(f"{name} 4.0",)),
+    ]
+
+
+_GPL, _LESSER, _LIBRARY = (f"GNU {kind}General Public License" for kind in ("", "Lesser ", "Library "))
+
+# Common notices, standard file headers and the first lines of license texts, in their usual wording.
 NOTICES = (
     Template("apache-2", "Licensed under the Apache License, Version 2.0", telling=("apache license", "2")),
-    Template("cc-by", "licensed under a Creative Commons Attribution 4.0 International License", telling=("attribution 4.0",)),
+    *_creative_commons("cc-by", "Attribution"),
+    *_creative_commons("cc-by-sa", "Attribution-ShareAlike"),
+    *_creative_commons("cc-by-nc", "Attribution-NonCommercial"),
+    *_creative_commons("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike"),
+    *_creative_commons("cc-by-nd", "Attribution-NoDerivatives"),
+    *_creative_commons("cc-by-nd", "Attribution-NoDerivs"),
+    *_creative_commons("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives"),
+    *_creative_commons("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivs"),
+    Template("cc0", "Creative Commons Legal Code CC0 1.0 Universal", telling=("cc0 1.0 universal",)),
+    *_gnu("gpl-1", _GPL, "1", "February 1989"),
+    *_gnu("gpl-2", _GPL, "2", "June 1991"),
+    *_gnu("gpl-3", _GPL, "3", "29 June 2007"),
+    *_gnu("lgpl-2", _LIBRARY, "2", "June 1991"),
+    *_gnu("lgpl-2.1", _LESSER, "2.1", "February 1999"),
+    *_gnu("lgpl-3", _LESSER, "3", "29 June 2007"),
+    # The GPL's own text allows combination with works "licensed under version 3 of" this one.
+    *_gnu("agpl-3", "GNU Affero General Public License", "3", "19 November 2007", "under the"),
     Template(
-        "cc-by-nc",
-        "This work is licensed under a Creative Commons Attribution NonCommercial 4.0 International License",
-        telling=("attribution noncommercial 4.0",),
+        "gfdl",
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation License",
+        telling=("gnu free documentation license",),
     ),
-    Template("gpl-3", "licensed under the GNU General Public License version 3", telling=("gnu general public license", "version 3")),
-    Template("lgpl-3", "licensed under the GNU Lesser General Public License version 3", telling=("gnu lesser general public license", "version 3")),
+    Template("gfdl", "GNU Free Documentation License Version 1.3, 3 November 2008", telling=("gnu free documentation license version 1.3",)),
+    Template("gfdl", "GNU Free Documentation License Version 1.2, November 2002", telling=("gnu free documentation license version 1.2",)),
     Template(
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
         telling=("copy of this software",),
     ),
+    Template(
+        "isc",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        telling=("with or without fee is hereby granted",),
+    ),
     Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    Template("mpl-1.1", "subject to the Mozilla Public License Version 1.1", telling=("mozilla public license version 1.1",)),
+    Template("mpl-1.1", "Mozilla Public License Version 1.1", 100, telling=("mozilla public license version 1.1",)),
     Template("mpl-2", "subject to the terms of the Mozilla Public License, v. 2.0", telling=("mozilla public license", "2.0")),
+    Template("mpl-2", "Mozilla Public License Version 2.0", 100, telling=("mozilla public license version 2.0",)),
 )
 
 
