@@ -80,6 +80,17 @@ def test_licenses_of_one_family_are_told_apart(spark):
     assert _labels(spark, others) == list(others.values())
 
 
+def test_texts_shorter_than_a_notice(spark):
+    texts = {
+        "Licensed under GNU General Public License version 3": "gpl-3",
+        "under GNU General Public License": "",
+        "version 3": "",
+        "the MIT License": "",
+        "Licensed under Apache License, Version 2.0": "apache-2",
+    }
+    assert _labels(spark, texts) == list(texts.values())
+
+
 def test_standard_headers_and_first_lines_of_licenses(spark):
     header = (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "

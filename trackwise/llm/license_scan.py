@@ -2,11 +2,10 @@
 
 A template is a short notice. A text block matches it when the block holds at least the
 given share of the template's distinct words; blocks are all runs of as many words as the
-template has. Template words are ordered by how often they occur in the whole corpus, rarest
+template has, and a shorter text is one block. Template words are ordered by how often they occur in the whole corpus, rarest
 first. A matching block must hold one of the template's first few words in that order (the
 prefix), so only the surroundings of those words are looked at; texts shorter than the
-matches needed are passed over (length), and so are places whose neighbourhood has too few
-words left (position). Licenses of one family share most of their words, so a block must also
+matches needed are passed over (length). Licenses of one family share most of their words, so a block must also
 hold, word for word, what tells its license from the others, such as the full name and the
 version. What remains is verified word by word.
 """
@@ -148,21 +147,26 @@ class _Prepared:
             return np.zeros(0, np.int64), np.zeros(0)
         at = np.concatenate([hits[h] for h in self.prefix.tolist()])
         lo, hi = first[doc_of[at]], first[doc_of[at] + 1]
-        long_enough = hi - lo >= size
+        long_enough = hi - lo >= self.needed
         at, lo, hi = at[long_enough], lo[long_enough], hi[long_enough]
         starts = at[:, None] - np.arange(size)
-        starts = np.unique(starts[(starts >= lo[:, None]) & (starts + size <= hi[:, None])])
+        last = np.maximum(hi - size, lo)
+        starts = np.unique(starts[(starts >= lo[:, None]) & (starts <= last[:, None])])
+        stops = np.minimum(starts + size, first[doc_of[starts] + 1])
         for phrase, spots in zip(self.telling, told):
-            following = np.append(spots, len(words_) + size)[np.searchsorted(spots, starts)]
-            starts = starts[following + len(phrase) <= starts + size]
+            following = np.append(spots, len(words_))[np.searchsorted(spots, starts)]
+            keep = following + len(phrase) <= stops
+            starts, stops = starts[keep], stops[keep]
         found, share = [np.zeros(0, np.int64)], [np.zeros(0)]
         for k in range(0, len(starts), 4096):
             part = starts[k : k + 4096]
-            block = words_[part[:, None] + np.arange(size)]
-            held = sum((block == word).any(axis=1).astype(np.int64) for word in self.order)
+            at = part[:, None] + np.arange(size)
+            inside = at < stops[k : k + 4096, None]
+            block = words_[np.minimum(at, len(words_) - 1)]
+            held = sum(((block == word) & inside).any(axis=1).astype(np.int64) for word in self.order)
             keep = held >= self.needed
             if self.template.phrase:
-                keep &= (block == self.hashes).all(axis=1)
+                keep &= ((block == self.hashes) & inside).all(axis=1)
             found.append(part[keep])
             share.append(held[keep] / len(self.order))
         return np.concatenate(found), np.concatenate(share)
