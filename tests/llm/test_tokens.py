@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from trackwise.llm.jobs import DOCUMENTS, source_mix
 from trackwise.llm.packing import best_fit, pack_documents
 from trackwise.llm.token_files import token_spans, write_token_files
 from trackwise.llm.tokens import encoder
@@ -49,6 +50,16 @@ def test_ids_equal_those_of_whole_texts(texts, name):
     assert [t for t in texts if own(t or "").tolist() != whole(t)] == []
 
 
+def test_source_mix_counts_token_ids(spark, texts, tmp_path):
+    ids = _ids(_path("byte_bpe_50k.json"))
+    rows = [(i, t, "en", "web", len(t or "")) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r.tokens for r in source_mix(spark, str(tmp_path)).collect()}
+    # Texts with a bar between blanks count as tables, a small source whose lift costs the others a few texts.
+    assert len(got) > 0.9 * len(texts)
+    assert got == {i: len(ids(texts[i])) for i in got}
+
+
 def test_best_fit_takes_the_tightest_window():
     rng = random.Random(2)
     lengths = [rng.randint(1, 63) for _ in range(500)]

@@ -20,7 +20,9 @@ from trackwise.llm.line_dedup import drop_shared_lines
 from trackwise.llm.mixing import mix_sources
 from trackwise.llm.packing import pack_documents
 from trackwise.llm.quality import quality_scores
+from trackwise.llm.store import land
 from trackwise.llm.token_files import token_spans, write_token_files
+from trackwise.llm.tokens import token_count
 from trackwise.llm.top_k import top_k
 from trackwise.llm.toxicity import toxicity_scores
 from trackwise.session import new_run_dir
@@ -107,16 +109,19 @@ def with_domain(docs: DataFrame) -> DataFrame:
     return docs.withColumn("domain", F.when(F.contains("text", F.lit(" | ")), "table").otherwise("prose"))
 
 
-def estimated_tokens() -> Column:
-    """A document's size in tokens, taken as a quarter of its bytes."""
-    return F.ceil(F.octet_length("text") / 4)
+def sized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Documents with ``n_tokens``, the number of ids that packing makes of their texts.
+    Write the result before reading it twice, so that each text is encoded once."""
+    return docs.withColumn("n_tokens", token_count("text", tokenizer_file("byte_bpe_50k.json", tokenizer_dir)))
 
 
-def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+def source_mix(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents of a training mix as large as the corpus, small sources lifted: one row for
     each epoch a document is used in."""
-    docs = with_domain(documents(spark, tables_dir))
-    mix = mix_sources(docs, ["domain", "lang", "source"], estimated_tokens(), temper=0.7, max_epochs=4)
+    docs = sized(with_domain(documents(spark, tables_dir)), tokenizer_dir)
+    # The text's hash tells rows apart that repeat an id.
+    docs = land(docs.select("doc_id", "domain", "lang", "source", "n_tokens", F.xxhash64("text").alias("text_hash")), "source_mix")
+    mix = mix_sources(docs, ["domain", "lang", "source"], F.col("n_tokens"), temper=0.7, max_epochs=4)
     return mix.select("doc_id", "domain", "lang", "source", F.col("mix_epoch").alias("epoch"), F.col("mix_tokens").alias("tokens"))
 
 

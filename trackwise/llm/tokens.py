@@ -13,7 +13,10 @@ import re
 from array import array
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 # White space as the tokenizers' patterns see it: Unicode White_Space. str.split() also takes
@@ -118,3 +121,14 @@ def encoder(path: str) -> ByteLevelEncoder | WordEncoder:
         else:
             _encoders[path] = WordEncoder(tokenizer)
     return _encoders[path]
+
+
+def token_count(text: str, path: str) -> Column:
+    """How many ids the texts of column ``text`` have by the tokenizer file at ``path``; null
+    counts as empty."""
+
+    def count(texts: pa.Array) -> pa.Array:
+        encode = encoder(path).encode
+        return pa.array([len(encode(t.as_py() or "")) for t in texts], pa.int64())
+
+    return F.arrow_udf(count, "long")(F.col(text))
