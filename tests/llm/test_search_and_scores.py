@@ -161,3 +161,21 @@ def test_classifiers_on_held_out_texts(spark):
     for scores in (quality_scores, toxicity_scores):
         assert {r.score for r in scores(odd, known.limit(0)).collect()} == {0.5}
         assert scores(odd.limit(0), known).count() == 0
+
+
+def test_toxic_words_of_a_rare_language(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(4000):
+        # One text in forty is in the rare language, whose rude words are its own.
+        rare, rude = i % 40 == 0, rng.random() < 0.2 or i % 80 == 0
+        text = [f"{'q' if rare else 'w'}{rng.randrange(300)}" for _ in range(rng.randint(5, 60))]
+        if rude:
+            text.insert(rng.randrange(len(text)), "xoqquack" if rare else rng.choice(["grumblefart", "grumblewort", "snotnose"]))
+        rows.append((i, " ".join(text), int(rude)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    held = F.col("doc_id") % 3 == 2
+    scores = toxicity_scores(docs.drop("toxic"), docs.where(~held), sample_rows=200)
+    found = scores.join(docs.where(held & (F.col("doc_id") % 40 == 0)), "doc_id").collect()
+    assert {r.toxic for r in found} == {0, 1}
+    assert [r.doc_id for r in found if (r.score >= 0.3) != (r.toxic == 1)] == []

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackwise.llm.labelled import SLOTS, feature_sets, gathered, slot_counts, training_sample
+from trackwise.llm.labelled import SLOTS, feature_sets, gathered, training_sample
 from trackwise.llm.linear import calibrate, fit_hinge, margins, sigmoid
 from trackwise.llm.store import by_slices
 from trackwise.llm.words import Words, slices
@@ -40,23 +40,45 @@ def spellings(w: Words) -> list[np.ndarray]:
     return [w.hashes, *(w.prefix(n) for n in BEGINNINGS)]
 
 
-def _lexicons(batches):
-    """``slot, voter`` of the entries typical of toxic rows: two lexicons for each kind of
-    spelling, the more and the less telling half."""
-    labels, bounds, slots = gathered(batches)
-    toxic, other = slot_counts(labels, bounds, slots, KINDS * SLOTS)
-    n, m = max((labels == 1).sum(), 1), max((labels == 0).sum(), 1)
+def _label_counts(batches):
+    """``slot, toxic, other``: in how many rows of each label a slot occurs. Slot -1 counts the
+    rows themselves."""
+    size = KINDS * SLOTS
+    counts, rows = np.zeros(2 * size, dtype=np.int64), np.zeros(2, dtype=np.int64)
+    for batch in batches:
+        for lo, hi in slices(batch.column(1)):
+            labels = batch.column(0).slice(lo, hi - lo).to_numpy()
+            bounds, slots = feature_sets(batch.column(1).slice(lo, hi - lo), spellings)
+            np.add.at(counts, slots + size * np.repeat(labels.astype(np.int64), np.diff(bounds)), 1)
+            rows += np.bincount(labels, minlength=2)
+    other, toxic = counts[:size], counts[size:]
+    seen = np.flatnonzero(other + toxic)
+    columns = [np.append(seen, -1).astype(np.int32), np.append(toxic[seen], rows[1]), np.append(other[seen], rows[0])]
+    for lo in range(0, len(seen) + 1, 1 << 16):
+        yield pa.RecordBatch.from_arrays([pa.array(c[lo : lo + (1 << 16)]) for c in columns], ["slot", "toxic", "other"])
+
+
+def _lexicons(texts: DataFrame, known: DataFrame) -> np.ndarray:
+    """Each slot's voter, from all labelled rows: two lexicons for each kind of spelling, the more
+    and the less telling half. Slots without a vote that the classifier sees have ``NO_VOTE``,
+    others -1."""
+    rows = texts.join(known.where("id is not null and label in (0, 1)"), "id").select(F.col("label").cast("int"), "text")
+    counted = rows.mapInArrow(_label_counts, "slot int, toxic long, other long").groupBy("slot")
+    counted = counted.agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    # A slot in no more toxic rows than this cannot be TYPICAL standard errors above any share.
+    found = counted.where((F.col("toxic") > TYPICAL**2) | (F.col("slot") == -1)).toArrow().sort_by("slot")
+    slot, toxic, other = (found[name].to_numpy() for name in ("slot", "toxic", "other"))
+    n, m = max(toxic[slot < 0].sum(), 1), max(other[slot < 0].sum(), 1)
     error = np.sqrt((toxic + 1) / n**2 + (other + 1) / m**2)
-    telling = (toxic / n - other / m) / error
+    telling = np.where(slot < 0, 0.0, (toxic / n - other / m) / error)
     votes = (telling > TYPICAL) & (toxic / n > TIMES * (other + 0.5) / m)
+    voter_of = np.full(KINDS * SLOTS, -1, dtype=np.int8)
     for kind in range(KINDS):
-        own = np.flatnonzero(votes[kind * SLOTS : (kind + 1) * SLOTS]) + kind * SLOTS
+        own = np.flatnonzero(votes & (slot // SLOTS == kind))
         own = own[np.argsort(-telling[own], kind="stable")]
-        voter = 2 * kind + (np.arange(len(own)) >= len(own) / 2)
-        yield pa.RecordBatch.from_arrays([pa.array(own.astype(np.int32)), pa.array(voter.astype(np.int32))], ["slot", "voter"])
-    rest = np.flatnonzero((telling > APART) & ~votes)
-    mute = np.full(len(rest), NO_VOTE)
-    yield pa.RecordBatch.from_arrays([pa.array(rest.astype(np.int32)), pa.array(mute.astype(np.int32))], ["slot", "voter"])
+        voter_of[slot[own]] = 2 * kind + (np.arange(len(own)) >= len(own) / 2)
+    voter_of[slot[(telling > APART) & ~votes]] = NO_VOTE
+    return voter_of
 
 
 def _votes(bounds: np.ndarray, slots: np.ndarray, voter_of: np.ndarray) -> np.ndarray:
@@ -71,6 +93,17 @@ def _votes(bounds: np.ndarray, slots: np.ndarray, voter_of: np.ndarray) -> np.nd
     return votes | ((hits * 1000 > np.diff(bounds)).astype(np.int64) << (LEXICONS + 1))
 
 
+def _seen(bounds: np.ndarray, slots: np.ndarray, voter_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(bounds, slots)`` of what the classifier sees of each text: its entries, and its votes in
+    slots of their own. An entry that no row of the fitting sample holds counts by its vote."""
+    row, voter = np.nonzero((_votes(bounds, slots, voter_of)[:, None] >> np.arange(VOTERS)) & 1)
+    entry = np.flatnonzero(voter_of[slots] >= 0)
+    rows = np.concatenate([np.searchsorted(bounds, entry, side="right") - 1, row])
+    own = np.concatenate([slots[entry], KINDS * SLOTS + voter])
+    ends = np.cumsum(np.bincount(rows, minlength=len(bounds) - 1))
+    return np.concatenate([[0], ends]), own[np.argsort(rows, kind="stable")]
+
+
 class LabelModel:
     """A class with two values behind binary voters, each depending on the class and on at
     most one other voter; fitted to counted vote patterns by expectation maximisation.
@@ -125,17 +158,14 @@ class LabelModel:
 def toxicity_model(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample_rows: int = 12_000
 ) -> Broadcast:
-    """Weights of the classifier, learned from ``docs`` and their ``labels`` and sent to every
-    executor (see :func:`toxicity_scores`)."""
+    """Weights of the classifier and the lexicons, learned from ``docs`` and their ``labels`` and
+    sent to every executor (see :func:`toxicity_scores`)."""
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
     sample = training_sample(texts, known, spellings, sample_rows)
 
-    entries = sample.coalesce(1).mapInArrow(_lexicons, "slot int, voter int").toArrow()
-    table = np.full(KINDS * SLOTS, -1, dtype=np.int8)
-    table[entries["slot"].to_numpy()] = entries["voter"].to_numpy()
-    voter_of = spark.sparkContext.broadcast(table)
+    voter_of = spark.sparkContext.broadcast(_lexicons(texts, known))
 
     def vote(batches):
         for batch in batches:
@@ -163,15 +193,14 @@ def toxicity_model(
 
     def fit(batches):
         labels, bounds, slots = gathered(batches)
-        weights, a, b = np.zeros(len(voter_of.value) + 1), 1.0, float(np.log(share / (1 - share)))
+        weights, a, b = np.zeros(KINDS * SLOTS + VOTERS + 1), 1.0, float(np.log(share / (1 - share)))
         held = np.arange(len(labels)) % 5 == 0
         if len(set(labels[~held])) == 2 and len(set(labels[held])) == 2:
             votes = _votes(bounds, slots, voter_of.value)
             soft = np.clip([posterior.get(v, share) for v in votes.tolist()], 0.01, 0.99)
             # The row's own label is one more voter, right all but once in a thousand times.
             soft = sigmoid(np.log(soft / (1 - soft)) + np.where(labels == 1, 1, -1) * np.log(999))
-            entry = np.flatnonzero(voter_of.value[slots] >= 0)
-            bounds, slots = np.searchsorted(entry, bounds), slots[entry]
+            bounds, slots = _seen(bounds, slots, voter_of.value)
             # A row counts for either class as far as its posterior label says.
             rows = np.repeat(np.flatnonzero(~held), 2)
             own = np.concatenate([slots[bounds[i] : bounds[i + 1]] for i in rows])
@@ -184,12 +213,13 @@ def toxicity_model(
         weights[-1] += b
         yield pa.RecordBatch.from_arrays([pa.array([weights.astype("<f4").tobytes()])], ["weights"])
 
-    return spark.sparkContext.broadcast(bytes(sample.coalesce(1).mapInArrow(fit, "weights binary").first().weights))
+    weights = np.frombuffer(sample.coalesce(1).mapInArrow(fit, "weights binary").first().weights, dtype="<f4")
+    return spark.sparkContext.broadcast((weights, voter_of.value))
 
 
 def _scores(column: pa.Array, model: Broadcast) -> np.ndarray:
-    bounds, slots = feature_sets(column, spellings)
-    return sigmoid(margins(bounds, slots, np.frombuffer(model.value, dtype="<f4")))
+    weights, voter_of = model.value
+    return sigmoid(margins(*_seen(*feature_sets(column, spellings), voter_of), weights))
 
 
 def toxicity_scores(
@@ -198,8 +228,8 @@ def toxicity_scores(
     """``id_col, score`` for every row of ``docs``: the probability that its label is 1.
 
     ``labels`` has ``id_col`` and ``label_col`` (1 toxic, 0 not; other values are left out) for
-    the rows to learn from, of which at most ``sample_rows`` are used to collect the lexicons
-    and to fit the classifier; the label model counts the votes on all of ``docs``. Only whole
+    the rows to learn from. All of them count for the lexicons, and at most ``sample_rows`` are
+    used to fit the classifier; the label model counts the votes on all of ``docs``. Only whole
     texts decide a score, null counting as empty. Without labels of both kinds every row gets
     the share of label 1. An empty table gives no rows.
     """
