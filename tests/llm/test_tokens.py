@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import mixed
 from trackwise.llm.jobs import DOCUMENTS, source_mix
 from trackwise.llm.packing import best_fit, pack_documents
 from trackwise.llm.token_files import token_spans, write_token_files
@@ -60,6 +61,15 @@ def test_source_mix_counts_token_ids(spark, texts, tmp_path):
     assert got == {i: len(ids(texts[i])) for i in got}
 
 
+def test_corpus_mix_uses_every_document(spark):
+    _path("byte_bpe_50k.json")
+    rows = [(i, f"text number {i}", "en" if i % 20 else "de", "web", 20) for i in range(400)]
+    used = mixed(spark, spark.createDataFrame(rows, DOCUMENTS), "").groupBy("doc_id", "lang").count().collect()
+    assert {r.doc_id for r in used} == set(range(400))
+    times = {lang: sum(r["count"] for r in used if r.lang == lang) for lang in ("en", "de")}
+    assert times["de"] / 20 > times["en"] / 380 and max(r["count"] for r in used) <= 4
+
+
 def test_best_fit_takes_the_tightest_window():
     rng = random.Random(2)
     lengths = [rng.randint(1, 63) for _ in range(500)]
