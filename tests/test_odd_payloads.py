@@ -6,13 +6,14 @@ All rows are made up for these tests.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from trackwise.functions.dates import clock_text_to_epoch_millis
 from trackwise.functions.epoch import text_epoch_to_utc_wall
-from trackwise.functions.payload import OBJECT, as_json, json_kind
+from trackwise.functions.payload import ARRAY, MALFORMED, OBJECT, as_json, classify_json_text, json_kind, scan_json
 from trackwise.operators import metrics, payloads, probes, quality
 from trackwise.plans import tables
 from trackwise.sources.logs import TRACK_SCHEMA, USER_SCHEMA
@@ -38,6 +39,26 @@ def test_every_valid_object_gives_its_members(spark):
     assert keys["m"] == (1, 1) and keys["n"] == (1, 0) and len(keys) == 6
 
 
+@pytest.mark.parametrize("text", ["[" * 20_000 + "]" * 20_000, '{"a":' * 20_000 + "1" + "}" * 20_000])
+def test_json_of_any_depth(spark, text):
+    assert classify_json_text(text) in (ARRAY, OBJECT)
+    assert classify_json_text(text[:-1]) == classify_json_text(text + "]") == MALFORMED
+    assert payloads.with_is_json(_texts(spark, text, text[:-1])).orderBy("event_id").toPandas().is_json.tolist() == [True, False]
+    if text[0] == "{":
+        assert payloads.json_entries(_texts(spark, text)).first().value == text[5:-1]
+
+
+@pytest.mark.parametrize("text", [
+    "", "1", "-0.5e+3", "01", "1.", "+1", "[1,]", "[,1]", "[1 2]", "[]]", "{}", "{,}", '{"a":1,}', '{"a"}', '{"a":}', '{"a" :1 , "b":[{"a":2}]}',
+    '{"a":1 "b":2}', "{1:2}", '"a\tb"', r'"\x"', r'"\u12"', '{"a":1,"a":2}', r'{"a":1,"\u0061":2}', "nul", "true false", " [1] ", "NaN", "[}", '{"a":[1}]', "'a'", '"\x7f"',
+])
+def test_scanning_agrees_with_the_decoder(text):
+    found = scan_json(text)
+    assert found[0] == (classify_json_text(text) if text else MALFORMED)
+    if found[0] == OBJECT:
+        assert {k: json.loads(v) for k, v in found[1]} == json.loads(text)
+
+
 def test_paths_do_not_enter_strings(spark):
     df = _texts(spark, '{"order": "{\\"amount\\": 5}"}', '{"order": {"amount": 5}}')
     assert [r.order_amount for r in payloads.flatten_payload(df).orderBy("event_id").collect()] == [None, "5"]
@@ -57,10 +78,11 @@ def test_clock_text_with_a_line_end_is_unreadable(spark):
 
 def test_text_epochs_keep_their_fraction(spark):
     texts = ["1726991155", " 1726617599.6 ", "-0.0000005", "5.", "NaN", "", None, "1726991155000"]
+    texts += [sign + "9" * n + rest for n in range(26, 42) for sign in ("", "-") for rest in ("", ".5")]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(text_epoch_to_utc_wall(F.col("t"))).collect()]
     assert got[:2] == [dt.datetime(2024, 9, 22, 7, 45, 55), dt.datetime(2024, 9, 17, 23, 59, 59, 600000)]
-    assert got[3:] == [None] * 5
+    assert got[3:] == [None] * (len(texts) - 3)
 
 
 def _track(spark, rows):

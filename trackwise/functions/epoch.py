@@ -164,7 +164,7 @@ def text_epoch_to_utc_wall(text: Column) -> Column:
     Anything else gives null, as does a result outside the years 1 to 9999.
     """
     trimmed = trim_white(text)
-    micros = (trimmed.try_cast("decimal(38,6)") * 1_000_000).try_cast("bigint")
+    micros = F.try_multiply(trimmed.try_cast("decimal(38,6)"), F.lit(1_000_000)).try_cast("bigint")
     inside = micros.between(MIN_EPOCH * 1_000_000, MAX_EPOCH * 1_000_000 + 999_999)
     readable = trimmed.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z")
     return F.when(readable & inside, F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH_NTZ)))

@@ -22,6 +22,8 @@ import sys
 from collections.abc import Callable
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -63,6 +65,56 @@ def strict_decoder() -> json.JSONDecoder:
     return json.JSONDecoder(object_pairs_hook=_pairs, parse_constant=_reject_constant, parse_int=len, parse_float=len)
 
 
+# One sign, string, or other single value, with the white space before it.
+_TOKEN = re.compile(
+    r"""[ \t\n\r]*+(?:([\[\]{}:,])|("(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+")"""
+    r"""|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null)"""
+)
+
+
+def scan_json(text: str) -> tuple[str, list[tuple[str, str]]]:
+    """Kind of a text that is not empty, and an object's top-level members with their values as
+    written. Works token by token, so nesting may have any depth."""
+    # What may come next: ``v`` a value, ``n`` a member's name, or the sign itself.
+    expected, inside, members, at = "v", [], [], 0
+    while expected:
+        token = _TOKEN.match(text, at)
+        if token is None:
+            return MALFORMED, []
+        sign, string = token.groups()
+        at = token.end()
+        if sign in ("[", "{") and "v" in expected:
+            inside.append(sign)
+            expected = "v]" if sign == "[" else "n}"
+            continue
+        if string and "n" in expected:
+            expected = ":"
+            if len(inside) == 1:
+                name = string
+            continue
+        if sign in (":", ",") and sign in expected:
+            expected = "n" if (sign, inside[-1]) == (",", "{") else "v"
+            if len(inside) == 1:
+                first = at
+            continue
+        if sign in ("]", "}") and sign in expected:
+            inside.pop()
+        elif sign or "v" not in expected:
+            return MALFORMED, []
+        # A value ends here, and with it perhaps a member of the outermost object.
+        if inside == ["{"]:
+            members.append((name, text[first:at].strip(" \t\n\r")))
+        expected = {"[": ",]", "{": ",}"}[inside[-1]] if inside else ""
+    if text[at:].strip(" \t\n\r"):
+        return MALFORMED, []
+    outer = text.lstrip()[0]
+    # Half of a surrogate pair is no character; it stays spelled out.
+    members = [(json.loads(name).encode("utf-8", "backslashreplace").decode(), value) for name, value in members]
+    if outer == "{":
+        return (OBJECT if len(dict(members)) == len(members) else OBJECT_REPEATED), members
+    return (ARRAY if outer == "[" else SCALAR), []
+
+
 def classify_json_text(text: str | None, decoder: json.JSONDecoder | None = None) -> str:
     """Kind of one payload text under the standard JSON grammar."""
     if text is None:
@@ -71,8 +123,10 @@ def classify_json_text(text: str | None, decoder: json.JSONDecoder | None = None
         return EMPTY
     try:
         value = (decoder or strict_decoder()).decode(text)
-    except (ValueError, RecursionError):
+    except ValueError:
         return MALFORMED
+    except RecursionError:
+        return scan_json(text)[0]
     if isinstance(value, _Obj):
         return OBJECT_REPEATED if value.repeated else OBJECT
     if isinstance(value, list):
@@ -100,30 +154,34 @@ def by_kind(text: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(json_kind(text)), use), F.lit(0))
 
 
-_STRING = re.compile(r'"(?:[^"\\]|\\.)*"')
-_SPACE = re.compile(r"[ \t\r\n]*")
-
-
-def object_members(text: str) -> list[tuple[str, str]]:
-    """Names and values of a valid JSON object's members, the values as written."""
-    decoder, at, members = strict_decoder(), text.index("{") + 1, []
-    while found := _STRING.match(text, _SPACE.match(text, at).end()):
-        start = _SPACE.match(text, text.index(":", found.end()) + 1).end()
-        _, end = decoder.raw_decode(text, start)
-        # Half of a surrogate pair is no character; it stays spelled out.
-        name = json.loads(found.group()).encode("utf-8", "backslashreplace").decode()
-        members.append((name, text[start:end]))
-        at = _SPACE.match(text, end).end() + 1
-    return members
+# Objects that Spark's own parser may not hold, or not exactly: very long or very deep ones,
+# numbers of 38 digits and more, exponents of three digits, and halves of surrogate pairs.
+_LONG, _DEEP = 20_000, 200
+_NO_VARIANT = r"[0-9.]{38}|[0-9][eE][+-]?[0-9]{3}|\\u[dD][89a-fA-F]"
 
 
-def _members_batch(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: None if t is None else [{"key": k, "value": v} for k, v in object_members(t)])
-
-
-_MEMBERS = ArrayType(StructType([StructField("key", StringType()), StructField("value", StringType())]))
-#: Members of objects that Spark's own parser cannot hold; null stays null.
-written_members = F.pandas_udf(_members_batch, _MEMBERS)
+def _inspected(texts: pa.Array) -> pa.Array:
+    decoder = strict_decoder()
+    kinds = [classify_json_text(text, decoder) for text in texts.to_pandas()]
+    odd = pc.or_(pc.match_substring_regex(texts, _NO_VARIANT), pc.greater(pc.binary_length(texts), _LONG))
+    odd = pc.or_(odd, pc.greater(pc.count_substring_regex(texts, r"[\[{]"), _DEEP))
+    written: list = [None] * len(kinds)
+    for row in pc.indices_nonzero(odd.fill_null(False)).to_pylist():
+        if kinds[row] == OBJECT:
+            written[row] = [{"key": name, "value": value} for name, value in scan_json(texts[row].as_py())[1]]
+    return pa.StructArray.from_arrays([pa.array(kinds, pa.string()), pa.array(written, _MEMBERS)], ["kind", "members"])
+
+
+_MEMBERS = pa.list_(pa.struct([("key", pa.string()), ("value", pa.string())]))
+_WRITTEN = ArrayType(StructType([StructField("key", StringType()), StructField("value", StringType())]))
+_INSPECTED = StructType([StructField("kind", StringType()), StructField("members", _WRITTEN)])
+_json_object = F.arrow_udf(_inspected, _INSPECTED).asNondeterministic()
+
+
+def json_object(text: Column) -> Column:
+    """``kind`` of JSON text (see :func:`json_kind`), with the ``members`` as written of objects
+    that Spark's own parser cannot hold; null for all others."""
+    return _json_object(text)
 
 
 def is_json(text: Column) -> Column:
