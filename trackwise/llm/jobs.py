@@ -17,6 +17,7 @@ from trackwise.llm.exact_dedup import duplicate_classes
 from trackwise.llm.jaccard_join import near_duplicate_classes
 from trackwise.llm.license_scan import license_labels
 from trackwise.llm.line_dedup import drop_shared_lines
+from trackwise.llm.line_labels import quality_rules
 from trackwise.llm.mixing import mix_sources
 from trackwise.llm.packing import pack_documents
 from trackwise.llm.quality import quality_scores
@@ -73,6 +74,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _judged(quality_scores(documents(spark, tables_dir), known), 0.7)
 
 
+def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's counts, and whether the plain rules and the line labeller keep it."""
+    return quality_rules(documents(spark, tables_dir), labels(spark, tables_dir))
+
+
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the one that stays for its text."""
     return duplicate_classes(documents(spark, tables_dir))

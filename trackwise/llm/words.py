@@ -46,7 +46,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 @dataclass
 class Words:
     """The words of some texts in order: ``doc`` is a word's text, ``first`` each text's first
-    word, and ``start`` a word's first byte in ``text``, the lower-cased bytes of all texts."""
+    word, ``start`` a word's first byte in ``text``, the bytes of all texts as they were hashed,
+    and ``bounds`` each text's first byte there."""
 
     doc: np.ndarray
     first: np.ndarray
@@ -55,6 +56,7 @@ class Words:
     start: np.ndarray
     running: np.ndarray
     text: np.ndarray
+    bounds: np.ndarray
 
     def prefix(self, size: int) -> np.ndarray:
         """Hash of each word's first ``size`` bytes (of the whole word if it is shorter)."""
@@ -89,11 +91,12 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int
         row = last
 
 
-def words(column: pa.Array, separators: np.ndarray = BLANKS) -> Words:
-    """Lower-cased (A-Z only) words of every text of an Arrow string column; null counts as empty."""
+def words(column: pa.Array, separators: np.ndarray = BLANKS, lower: bool = True) -> Words:
+    """Words of every text of an Arrow string column, by default lower-cased (A-Z only); null
+    counts as empty."""
     offsets, data = _buffers(column)
     base, end = int(offsets[0]), int(offsets[-1])
-    text = _LOWER[data[base:end]]
+    text = _LOWER[data[base:end]] if lower else data[base:end]
     offsets = offsets - base
     inside = np.zeros(len(text) + 2, dtype=bool)
     inside[1:-1] = ~separators[text]
@@ -117,7 +120,7 @@ def words(column: pa.Array, separators: np.ndarray = BLANKS) -> Words:
     hashes = mix(running[stop] - running[start] + length.astype(np.uint64))
     first = np.searchsorted(start, offsets)
     doc = np.repeat(np.arange(len(column)), np.diff(first))
-    return Words(doc, first, length, hashes, start, running, text)
+    return Words(doc, first, length, hashes, start, running, text, offsets)
 
 
 def shingles(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
