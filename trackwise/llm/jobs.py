@@ -13,6 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackwise.llm.collocations import collocations
 from trackwise.llm.exact_dedup import duplicate_classes
 from trackwise.llm.jaccard_join import near_duplicate_classes
 from trackwise.llm.license_scan import license_labels
@@ -134,3 +135,8 @@ def source_mix(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None =
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's license notices."""
     return license_labels(documents(spark, tables_dir))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most often stand together."""
+    return collocations(documents(spark, tables_dir))
