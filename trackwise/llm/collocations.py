@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackwise.llm.sieve import build_sieve, passes
 from trackwise.llm.store import land
 from trackwise.llm.words import mix, slices, words
 
@@ -25,7 +26,6 @@ BREAKS = np.isin(np.arange(256), [*b".,;:!?", 10, 11, 12, 13])
 SEPARATORS = BREAKS | np.isin(np.arange(256), list(b" \t"))
 # Bases of the two polynomials; odd numbers, so that their powers can be divided by.
 BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
-SIEVE_BITS = 27
 # Bytes of text whose phrases are summed up before they are shuffled.
 SUMMED_BYTES = 1 << 21
 FOUND = "print long, n long, check long, id long"
@@ -67,21 +67,6 @@ class Phrases:
         return " ".join(w.text[w.start[i] : w.start[i] + w.length[i]].tobytes().decode() for i in range(start, start + size))
 
 
-def _sieve(counted: DataFrame) -> np.ndarray:
-    """Bits that tell of most infrequent fingerprints that they are; always of one size."""
-    slot = F.shiftrightunsigned("print", 64 - SIEVE_BITS) + 1
-    bits = counted.groupBy(F.bitmap_bucket_number(slot).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    sieve = np.zeros((1 << SIEVE_BITS) // 8, dtype=np.uint8)
-    for row in bits.toLocalIterator():
-        sieve[(row["at"] - 1) * 4096 : row["at"] * 4096] = np.frombuffer(row["bits"], dtype=np.uint8)
-    return sieve
-
-
-def _passes(sieve: np.ndarray, prints: np.ndarray) -> np.ndarray:
-    slot = prints >> np.uint64(64 - SIEVE_BITS)
-    return (sieve[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
-
 def _batches(work: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,7 +80,7 @@ def _frequent(texts: DataFrame, sizes: tuple[int, ...], least: int, bits: int, b
     """``print, n, id, low, high`` of every fingerprint of ``sizes`` words found ``least`` times;
     ``below`` has a smaller size, whose runs must be frequent too, and its fingerprints."""
     parts = below[0] if below else 0
-    sieve = texts.sparkSession.sparkContext.broadcast(_sieve(below[1])) if below else None
+    sieve = texts.sparkSession.sparkContext.broadcast(build_sieve(below[1].select("print"))) if below else None
 
     def found(batch: pa.RecordBatch) -> pa.RecordBatch:
         phrases = Phrases(batch.column(1), batch.column(2), bits)
@@ -103,7 +88,7 @@ def _frequent(texts: DataFrame, sizes: tuple[int, ...], least: int, bits: int, b
         likely = np.zeros(len(phrases.piece) + 1, dtype=bool)
         if parts:
             at = phrases.starts(parts)
-            likely[at] = _passes(sieve.value, phrases.prints(at, parts))
+            likely[at] = passes(sieve.value, phrases.prints(at, parts))
         for size in sizes:
             start = phrases.starts(size)
             if parts:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from trackwise.llm.labelled import SLOTS, feature_sets, gathered, training_sample
 from trackwise.llm.linear import calibrate, fit_hinge, margins, sigmoid
+from trackwise.llm.sieve import build_sieve, passes
 from trackwise.llm.store import by_slices
 from trackwise.llm.words import Words, slices
 
@@ -62,7 +63,17 @@ def _lexicons(texts: DataFrame, known: DataFrame) -> np.ndarray:
     """Each slot's voter, from all labelled rows: two lexicons for each kind of spelling, the more
     and the less telling half. Slots without a vote that the classifier sees have ``NO_VOTE``,
     others -1."""
-    rows = texts.join(known.where("id is not null and label in (0, 1)"), "id").select(F.col("label").cast("int"), "text")
+    known = known.where("id is not null and label in (0, 1)")
+    sieve = texts.sparkSession.sparkContext.broadcast(build_sieve(known.select(F.xxhash64("id"))))
+
+    def labelled(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(passes(sieve.value, batch.column(2).to_numpy().view(np.uint64))))
+
+    # Only texts that may have a label are shuffled, by the same join for any number of labels.
+    hashed = texts.withColumn("hash", F.xxhash64("id"))
+    likely = hashed.mapInArrow(labelled, hashed.schema)
+    rows = likely.join(known.hint("merge"), "id").select(F.col("label").cast("int"), "text")
     counted = rows.mapInArrow(_label_counts, "slot int, toxic long, other long").groupBy("slot")
     counted = counted.agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     # A slot in no more toxic rows than this cannot be TYPICAL standard errors above any share.
