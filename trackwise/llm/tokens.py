@@ -29,14 +29,21 @@ _SPACED = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _WORDS = re.compile(f"[^{_SPACE}]+")
 # How byte-level vocabularies cut a text before pairing its bytes.
 _BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Words remembered per worker (about 200 bytes each), after which the memory starts afresh,
-# and the longest word worth remembering.
-_REMEMBERED = 300_000
+# Words remembered per worker (about 200 bytes each), and the longest word worth remembering.
+_REMEMBERED = 1_000_000
 _LONGEST = 64
 
 _encoders: dict[str, ByteLevelEncoder | WordEncoder] = {}
 
 
+# What special tokens begin with. Texts that may hold one are left to the library.
+_SPECIAL = "<|"
+
+
+def _whole(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+
+
 def _byte_letters() -> list[str]:
     """The letter that stands for each byte in a byte-level vocabulary: printable Latin-1
     characters stand for themselves, the other bytes take the letters from U+0100 on."""
@@ -46,15 +53,20 @@ def _byte_letters() -> list[str]:
 
 
 class _Memory(dict):
-    """Words with their ids as little-endian bytes; ``find`` is asked for new ones."""
+    """Words with their ids as little-endian bytes; ``find`` is asked for new ones.
+
+    When half of the memory is full it is set aside, and only words that occur again are taken
+    back from there, so words seen once make room for those that recur.
+    """
 
     def __init__(self, find):
-        self.find = find
+        self.find, self.aside = find, {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.find(word)
+        ids = self.aside.get(word) or self.find(word)
         if len(word) <= _LONGEST:
-            if len(self) >= _REMEMBERED:
+            if len(self) >= _REMEMBERED // 2:
+                self.aside = dict(self)
                 self.clear()
             self[word] = ids
         return ids
@@ -63,7 +75,8 @@ class _Memory(dict):
 class ByteLevelEncoder:
     """Byte-level pair encoding that keeps white space in its ids."""
 
-    def __init__(self, vocabulary: dict[str, int]):
+    def __init__(self, tokenizer: Tokenizer, vocabulary: dict[str, int]):
+        self.tokenizer = tokenizer
         byte = {letter: b for b, letter in enumerate(_byte_letters())}
         ranks = {bytes(map(byte.__getitem__, token)): i for token, i in vocabulary.items() if token[:2] != "<|"}
         self.pairs = tiktoken.Encoding("file", pat_str=_BYTE_LEVEL, mergeable_ranks=ranks, special_tokens={})
@@ -72,6 +85,8 @@ class ByteLevelEncoder:
         self.spaced = _Memory(lambda word: self.pieces.find(" " + word))
 
     def encode(self, text: str) -> np.ndarray:
+        if _SPECIAL in text:
+            return _whole(self.tokenizer, text)
         plain = not any(map(text.__contains__, _RARE)) and " \n" not in text and "\n " not in text
         if plain and text[-1:] != " " and text[:1] != " " and "  " not in text:
             first, *rest = text.split(" ")
@@ -102,6 +117,8 @@ class WordEncoder:
         return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
+        if _SPECIAL in text:
+            return _whole(self.tokenizer, text)
         words = _WORDS.findall(text) if any(map(text.__contains__, _SEPARATORS)) else text.split()
         return np.frombuffer(b"".join(map(self.words.__getitem__, words)), dtype="<u4")
 
@@ -109,15 +126,14 @@ class WordEncoder:
 def encoder(path: str) -> ByteLevelEncoder | WordEncoder:
     """The worker's encoder for the tokenizer file at ``path`` (a path on every worker).
 
-    ``encode(text)`` gives the ids that the ``tokenizers`` library gives for the file without
-    special tokens; text that spells a special token is ordinary text.
+    ``encode(text)`` gives the ids that the ``tokenizers`` library gives for the file with
+    ``add_special_tokens=False``; text that spells a special token has that token's id.
     """
     if path not in _encoders:
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
         if tokenizer.normalizer is None:
             with open(path, encoding="utf-8") as file:
-                _encoders[path] = ByteLevelEncoder(json.load(file)["model"]["vocab"])
+                _encoders[path] = ByteLevelEncoder(tokenizer, json.load(file)["model"]["vocab"])
         else:
             _encoders[path] = WordEncoder(tokenizer)
     return _encoders[path]
