@@ -32,7 +32,6 @@ def _path(name):
 
 def _ids(path):
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -41,7 +40,7 @@ def texts():
     rng = random.Random(1)
     letters = "  \n\tab1.,'sÉé́Σ\x85\x1c　<|ſẞİǅŉ日"
     odd = ["".join(rng.choices(letters, k=rng.randint(1, 40))) for _ in range(300)]
-    return [None, "", " ", "<|endoftext|>", "It's  Don't.", "word " * 5000, "x" * 9000, *odd]
+    return [None, "", " ", "<|endoftext|>", "some <|endoftext|> text<|startoftext|>", "<|ENDOFTEXT|>", "It's  Don't.", "word " * 5000, "x" * 9000, *odd]
 
 
 @pytest.mark.parametrize("name", FILES)
@@ -101,6 +100,15 @@ def test_packing_keeps_every_id_once(spark, texts):
     assert pack_documents(docs.limit(0), path).count() == 0
 
 
+def test_many_short_documents_are_not_held_at_once(spark, monkeypatch):
+    monkeypatch.setattr("trackwise.llm.packing.HELD_PIECES", 100)
+    docs = spark.range(1000).selectExpr("id AS doc_id", "'' AS text").coalesce(1)
+    pieces = pack_documents(docs, _path(FILES[0]), size=64).toPandas()
+    assert sorted(pieces.doc_id) == list(range(1000)) and (pieces.length == 1).all()
+    # Each hundred fills one window of 64 and starts another.
+    assert pieces.groupby("sequence_id").size().tolist() == [64, 36] * 10
+
+
 def test_token_files_round_trip(spark, texts, tmp_path):
     path = _path(FILES[1])
     rows = [(i, t) for i, t in enumerate(texts)]

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from trackwise.llm.tokens import encoder
 
-# Tokens of unplaced pieces a task holds (4 bytes each) before it packs them.
+# Tokens of unplaced pieces (4 bytes each), and pieces, that a task holds before it packs them.
 HELD_TOKENS = 1 << 24
+HELD_PIECES = 1 << 18
 
 PIECES = "start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
 
@@ -114,9 +115,11 @@ def pack_documents(
             held.clear()
 
         for batch in batches:
+            # A slice keeps its whole batch in memory, texts included; a copy of the ids does not.
+            own_ids = batch.column(0).take(pa.array(range(len(batch)), pa.int32()))
             for i, text in enumerate(batch.column(1)):
                 ids = np.concatenate([encode(text.as_py() or ""), end])
-                doc, full = batch.column(0).slice(i, 1), []
+                doc, full = own_ids.slice(i, 1), []
                 for start in range(0, len(ids), size):
                     piece = ids[start : start + size]
                     if len(piece) == size:
@@ -127,7 +130,7 @@ def pack_documents(
                         waiting += len(piece)
                 if full:
                     yield rows(full)
-                if waiting >= HELD_TOKENS:
+                if waiting >= HELD_TOKENS or len(held) >= HELD_PIECES:
                     yield from placed()
                     waiting = 0
         if held:
