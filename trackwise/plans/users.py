@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackwise.operators import experiments, journeys
+from trackwise.operators import experiments, journeys, variants
 from trackwise.plans.reports import BOTH_LOGS_SQL, both_logs
 from trackwise.sources.logs import ab_assignment, track_log
 
@@ -53,6 +53,20 @@ def experiment_readout(
     return experiments.experiment_readout(ab_assignment(spark, tables_dir), track_log(spark, tables_dir), shown, goal, end, control)
 
 
+def event_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tracking row with the experiment variants its user had at that moment."""
+    return variants.event_variants(track_log(spark, tables_dir), ab_assignment(spark, tables_dir))
+
+
+EVENT_VARIANTS_SQL = """
+WITH marks AS (
+  SELECT uid, experiment, assigned_at, min(variant) AS variant FROM ab_assignment
+  WHERE uid IS NOT NULL AND experiment IS NOT NULL AND variant IS NOT NULL AND assigned_at IS NOT NULL GROUP BY ALL),
+spans AS (SELECT *, lead(assigned_at) OVER (PARTITION BY uid, experiment ORDER BY assigned_at) AS until FROM marks)
+SELECT event_id, experiment, variant, assigned_at
+FROM track_log t JOIN spans s ON s.uid = t.uid AND created_at >= assigned_at AND (until IS NULL OR created_at < until)
+"""
+
 USER_SESSIONS_SQL = BOTH_LOGS_SQL + """,
 timed AS (SELECT uid, created_at AS t FROM events WHERE uid IS NOT NULL AND created_at IS NOT NULL),
 paused AS (SELECT *, t - lag(t) OVER (PARTITION BY uid ORDER BY t) > 1800 AS opens FROM timed),
