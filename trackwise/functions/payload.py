@@ -222,3 +222,53 @@ def as_json(text: Column, strict: bool = True) -> Column:
         return F.when(kind.isin(EMPTY, MALFORMED), F.raise_error(message)).otherwise(value) if strict else value
 
     return by_kind(text, parsed)
+
+
+class _Repeated(ValueError):
+    """An object that repeats a member name."""
+
+
+def _distinct_members(pairs: list) -> dict:
+    members = dict(pairs)
+    if len(members) != len(pairs):
+        raise _Repeated
+    return members
+
+
+_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+
+
+def _fields(text: str | None, decoder: json.JSONDecoder) -> list[dict] | None:
+    try:
+        found = decoder.decode(text or "")
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(found, dict):
+        return None
+    fields, inner = set(), [("", found)]
+    while inner:
+        parent, members = inner.pop()
+        for name, value in members.items():
+            fields.add((parent + name, _TYPES.get(type(value), "number")))
+            if isinstance(value, dict):
+                inner.append((f"{parent}{name}.", value))
+    # Half of a surrogate pair is no character; it stays spelled out.
+    return [{"field": name.encode("utf-8", "backslashreplace").decode(), "type": kind} for name, kind in fields]
+
+
+def _fields_batch(texts: pa.Array) -> pa.Array:
+    decoder = json.JSONDecoder(object_pairs_hook=_distinct_members, parse_constant=_reject_constant, parse_int=len, parse_float=len)
+    return pa.array([_fields(text, decoder) for text in texts.to_pandas()], pa.list_(pa.struct([("field", pa.string()), ("type", pa.string())])))
+
+
+_payload_fields = F.arrow_udf(_fields_batch, ArrayType(StructType([StructField("field", StringType()), StructField("type", StringType())])))
+
+
+def payload_fields(text: Column) -> Column:
+    """``field, type`` of every member of a JSON object, members of nested objects as
+    ``parent.name``; arrays are not looked into.
+
+    Null unless the text is a JSON object in which no object repeats a name. Objects nested
+    thousands of levels deep give null too.
+    """
+    return _payload_fields(text)

@@ -10,30 +10,36 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackwise.functions.epoch import SECONDS_PER_DAY, epoch_to_date, in_span
 
 
-def user_sessions(events: DataFrame, gap: int = 1800) -> DataFrame:
-    """Visits, ended by a pause of more than ``gap`` seconds: ``uid, session_start, session_end, pv``.
+def visit_cells(timed: DataFrame, gap: int) -> tuple[DataFrame, dict[str, Column]]:
+    """Stretches of time that never hold rows of two visits, with the number of their visit.
 
     Rows of one user in the same cell of ``gap + 1`` seconds always share a visit, so cells are
-    summed up map-side and only they are put in order. Rows without a user or time are left out.
+    summed up map-side and only they are put in order: ``uid``, the cell, ``first, last, pv,
+    _visit``. Also gives the columns that name a row's cell.
     """
-    timed = events.where(F.col("uid").isNotNull() & F.col("created_at").isNotNull())
     # Division cuts towards zero; the sign keeps the cells on both sides of zero apart.
-    cell = [(F.col("created_at") < 0).alias("_past"), F.expr(f"created_at div {gap + 1}").alias("_cell")]
-    cells = timed.groupBy("uid", *cell).agg(
+    names = {"_past": (F.col("created_at") < 0).alias("_past"), "_cell": F.expr(f"created_at div {gap + 1}").alias("_cell")}
+    cells = timed.groupBy("uid", *names.values()).agg(
         F.min("created_at").alias("first"), F.max("created_at").alias("last"), F.count(F.lit(1)).alias("pv")
     )
     in_order = Window.partitionBy("uid").orderBy("first")
     # Clocks may be wrong by any 64-bit value; the difference of two needs more room.
     pause = F.col("first").cast("decimal(20,0)") - F.lag("last").over(in_order)
     opened = cells.withColumn("_opens", F.when(pause > gap, 1).otherwise(0))
-    visits = opened.withColumn("_visit", F.sum("_opens").over(in_order)).groupBy("uid", "_visit")
-    return visits.agg(
+    return opened.withColumn("_visit", F.sum("_opens").over(in_order)), names
+
+
+def user_sessions(events: DataFrame, gap: int = 1800) -> DataFrame:
+    """Visits, ended by a pause of more than ``gap`` seconds: ``uid, session_start, session_end, pv``.
+    Rows without a user or time are left out."""
+    cells, _ = visit_cells(events.where(F.col("uid").isNotNull() & F.col("created_at").isNotNull()), gap)
+    return cells.groupBy("uid", "_visit").agg(
         F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("pv").alias("pv")
     ).drop("_visit")
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackwise.operators import experiments, journeys, variants
+from trackwise.operators import experiments, journeys, paths, variants
 from trackwise.plans.reports import BOTH_LOGS_SQL, both_logs
 from trackwise.sources.logs import ab_assignment, track_log
 
@@ -53,6 +53,23 @@ def experiment_readout(
     return experiments.experiment_readout(ab_assignment(spark, tables_dir), track_log(spark, tables_dir), shown, goal, end, control)
 
 
+def experiment_intervals(
+    spark: SparkSession,
+    tables_dir: str,
+    shown: str = "profile_topup",
+    goal: str = "topup_success",
+    end: int = 1743465600,
+    control: str = "ctrl",
+) -> DataFrame:
+    """Each variant's top-up success ratio against the control's, with a 95 % interval."""
+    return experiments.experiment_intervals(ab_assignment(spark, tables_dir), track_log(spark, tables_dir), shown, goal, end, control)
+
+
+def visit_paths(spark: SparkSession, tables_dir: str, gap: int = 1800, min_share: float = 0.01) -> DataFrame:
+    """Sequences of two or three events that visitors commonly go through within one visit."""
+    return paths.visit_paths(track_log(spark, tables_dir), gap, min_share)
+
+
 def event_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every tracking row with the experiment variants its user had at that moment."""
     return variants.event_variants(track_log(spark, tables_dir), ab_assignment(spark, tables_dir))
