@@ -77,7 +77,8 @@ def token_spans(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             lists = batch.column(3)
             bounds, data = lists.offsets.to_numpy(), lists.values.to_numpy()
-            crc = [zlib.crc32(data[lo:hi].astype("<u4").tobytes()) for lo, hi in zip(bounds[:-1], bounds[1:])]
+            data = data.astype("<i4", copy=False)
+            crc = [zlib.crc32(data[lo:hi]) for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:3], pa.array(np.diff(bounds).astype(np.int64)), pa.array(crc, pa.int64())],
                 ["doc_id", "file", "at", "n_tokens", "ids_crc32"],

@@ -30,7 +30,7 @@ _WORDS = re.compile(f"[^{_SPACE}]+")
 # How byte-level vocabularies cut a text before pairing its bytes.
 _BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Words remembered per worker (about 200 bytes each), and the longest word worth remembering.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 1_200_000
 _LONGEST = 64
 
 _encoders: dict[str, ByteLevelEncoder | WordEncoder] = {}
