@@ -12,10 +12,12 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import mixed
 from trackwise.llm.jobs import DOCUMENTS, source_mix
+from trackwise.llm.mixing import mix_sources
 from trackwise.llm.packing import best_fit, pack_documents
 from trackwise.llm.token_files import token_spans, write_token_files
 from trackwise.llm.tokens import encoder
@@ -69,6 +71,28 @@ def test_corpus_mix_uses_every_document(spark):
     assert times["de"] / 20 > times["en"] / 380 and max(r["count"] for r in used) <= 4
 
 
+def test_mixes_return_every_column_unchanged(spark):
+    _path("byte_bpe_50k.json")
+    names = ["id", "last", "cut", "epochs", "domain", "n_tokens", "text_hash", "budget"]
+    rows = [(i, f"text number {i}", "en", "web", 20) for i in range(50)]
+    docs = spark.createDataFrame(rows, DOCUMENTS).withColumns({name: F.concat(F.lit(name), "doc_id") for name in names})
+    given = set(map(tuple, docs.collect()))
+    got = mixed(spark, docs, "")
+    assert got.columns == docs.columns and set(map(tuple, got.collect())) == given
+    mix = mix_sources(docs, ["lang", "domain"], F.lit(1), max_epochs=1)
+    assert mix.columns == [*docs.columns, "mix_epoch", "mix_tokens"] and {tuple(r)[:-2] for r in mix.collect()} == given
+
+
+def test_the_mix_takes_rows_in_order_of_their_hash(spark):
+    # One leaf, a budget of one epoch and a half, every row of one token: half of the rows come twice.
+    docs = spark.range(101).selectExpr("id AS doc_id", "'en' AS lang")
+    mix = mix_sources(docs, ["lang"], F.lit(1), share=1.5, max_epochs=2).groupBy("doc_id").count()
+    twice = {r.doc_id for r in mix.where("count = 2").collect()}
+    place = docs.select("doc_id", F.xxhash64(F.lit(0), F.lit(1).cast("long"), "doc_id", F.xxhash64("doc_id", "lang")).alias("hash")).collect()
+    order = [r.doc_id for r in sorted(place, key=lambda r: r["hash"] % 2**64)]
+    assert mix.count() == 101 and twice == set(order[:50])
+
+
 def test_best_fit_takes_the_tightest_window():
     rng = random.Random(2)
     lengths = [rng.randint(1, 63) for _ in range(500)]

@@ -85,8 +85,8 @@ def mix_sources(
     table gives no rows.
     """
     whole = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
-    sized = docs.withColumns({"mix_tokens": F.coalesce(tokens.cast("long"), F.lit(0)), "mix_path": _path(levels), "mix_row": whole})
-    rows = land(sized.select(F.col(f"`{id_col}`").alias("id"), *[F.col(f"`{c}`") for c in levels], "mix_path", "mix_tokens", "mix_row"), "mixing")
+    own = [F.col(f"`{id_col}`").alias("id"), _path(levels).alias("mix_path"), F.coalesce(tokens.cast("long"), F.lit(0)).alias("mix_tokens"), whole.alias("mix_row")]
+    rows = land(docs.select(*own, *[F.col(f"`{c}`") for c in levels]), "mixing")
     rows = rows.where("mix_tokens > 0")
     leaves = rows.groupBy("mix_path", *levels).agg(F.sum("mix_tokens").alias("tokens"), F.count(F.lit(1)).alias("rows"))
     leaves = land(leaves, "mixing")
@@ -120,8 +120,9 @@ def mix_sources(
     )
     plan = land(budgets.join(cut, "mix_path", "left").select("mix_path", "epochs", "stretches", "last", "cut"), "mixing")
 
-    chosen = sized.where("mix_tokens > 0").withColumn("id", F.col(f"`{id_col}`")).join(plan, "mix_path")
+    # The given columns travel as one, whatever their names.
+    chosen = docs.select(*own, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("mix_given")).where("mix_tokens > 0").join(plan, "mix_path")
     inside = (stretch < F.col("last")) | ((stretch == F.col("last")) & (unsigned <= F.col("cut")))
     times = F.col("epochs") + F.when(inside, 1).otherwise(0)
     epochs = F.when(times > 0, F.sequence(F.lit(0).cast("long"), times - 1))
-    return chosen.select(*[F.col(f"`{c}`") for c in docs.columns], F.explode(epochs).alias("mix_epoch"), "mix_tokens")
+    return chosen.select("mix_given.*", F.explode(epochs).alias("mix_epoch"), "mix_tokens")
