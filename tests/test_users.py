@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 
 from oracle import assert_same, normalise, spark_rows
-from trackwise.operators import experiments, journeys, metrics
+from trackwise.operators import experiments, journeys, metrics, propensity
 from trackwise.operators.conform import combined_events
 from trackwise.plans import dates, feed, tables, users
 from trackwise.sources.logs import TRACK_SCHEMA, user_log
@@ -87,3 +88,27 @@ def test_refresh_moves_a_row_and_leaves_other_days_alone(spark, tmp_path):
     feed.refresh_series_from_feed(base, user, log((1, 1, 2 * day)), path)
     assert [str(r.day) for r in tables.read_daily_series(spark, path).orderBy("day").collect()] == ["1970-01-03", "1970-01-06"]
     assert sorted(os.listdir(f"{path}/day=1970-01-06")) == untouched
+
+
+def test_topup_scores_rank_users_and_ignore_the_future(spark, data_root):
+    folder, cutoff, month = os.path.join(data_root, "sf0.1"), 1740787200, 2592000
+    events = users.both_logs(spark, folder).cache()
+    scores = {r.uid: r.score for r in propensity.goal_scores(events, "topup_success", cutoff, month).collect()}
+    known = events.where(f"uid is not null and created_at < {cutoff}")
+    assert scores.keys() == {r.uid for r in known.select("uid").distinct().collect()}
+    before = propensity.goal_scores(known, "topup_success", cutoff, month).collect()
+    assert all(abs(r.score - scores[r.uid]) < 1e-3 for r in before)
+
+    ahead = events.where(f"event = 'topup_success' and created_at >= {cutoff} and created_at < {cutoff + month}")
+    did = {r.uid for r in ahead.select("uid").distinct().collect()} & scores.keys()
+    rest = np.sort([s for uid, s in scores.items() if uid not in did])
+    own = np.array([scores[uid] for uid in did])
+    above = (np.searchsorted(rest, own, "left") + np.searchsorted(rest, own, "right")) / 2 / len(rest)
+    assert above.mean() > 0.68 and abs(np.mean(list(scores.values())) - len(did) / len(scores)) < 0.05
+
+
+def test_topup_scores_without_any_goal(spark):
+    events = spark.createDataFrame([(1, 5, "x"), (1, -(2**63), None), (2, 2**63 - 1, "goal"), (None, 1, "goal"), (3, None, "x")], EVENTS)
+    found = propensity.goal_scores(events, "goal", 100, 10).collect()
+    assert [r.uid for r in found] == [1] and 0 <= found[0].score <= 1
+    assert propensity.goal_scores(events.limit(0), "goal", 100, 10).collect() == []

@@ -40,6 +40,7 @@ JOBS = {
     "tag_rollout": probes.tag_rollout,
     "tag_crossover_users": probes.tag_crossover_users,
     "event_variants": users.event_variants,
+    "topup_scores": users.topup_scores,
     "visit_paths": users.visit_paths,
     "experiment_intervals": users.experiment_intervals,
     "rolling_active_users": audience.rolling_active_users,

@@ -16,6 +16,21 @@ from pyspark.sql import functions as F
 from trackwise.functions.epoch import SECONDS_PER_DAY, epoch_to_date, in_span
 
 
+def cell_columns(gap: int) -> dict[str, Column]:
+    """The columns that name a row's cell: a stretch of ``gap + 1`` seconds."""
+    # Division cuts towards zero; the sign keeps the cells on both sides of zero apart.
+    return {"_past": (F.col("created_at") < 0).alias("_past"), "_cell": F.expr(f"created_at div {gap + 1}").alias("_cell")}
+
+
+def number_visits(cells: DataFrame, gap: int) -> DataFrame:
+    """Adds ``_visit``, the number of the visit that a user's cell (``uid, first, last``) is part of."""
+    in_order = Window.partitionBy("uid").orderBy("first")
+    # Clocks may be wrong by any 64-bit value; the difference of two needs more room.
+    pause = F.col("first").cast("decimal(20,0)") - F.lag("last").over(in_order)
+    opened = cells.withColumn("_opens", F.when(pause > gap, 1).otherwise(0))
+    return opened.withColumn("_visit", F.sum("_opens").over(in_order))
+
+
 def visit_cells(timed: DataFrame, gap: int) -> tuple[DataFrame, dict[str, Column]]:
     """Stretches of time that never hold rows of two visits, with the number of their visit.
 
@@ -23,16 +38,11 @@ def visit_cells(timed: DataFrame, gap: int) -> tuple[DataFrame, dict[str, Column
     summed up map-side and only they are put in order: ``uid``, the cell, ``first, last, pv,
     _visit``. Also gives the columns that name a row's cell.
     """
-    # Division cuts towards zero; the sign keeps the cells on both sides of zero apart.
-    names = {"_past": (F.col("created_at") < 0).alias("_past"), "_cell": F.expr(f"created_at div {gap + 1}").alias("_cell")}
+    names = cell_columns(gap)
     cells = timed.groupBy("uid", *names.values()).agg(
         F.min("created_at").alias("first"), F.max("created_at").alias("last"), F.count(F.lit(1)).alias("pv")
     )
-    in_order = Window.partitionBy("uid").orderBy("first")
-    # Clocks may be wrong by any 64-bit value; the difference of two needs more room.
-    pause = F.col("first").cast("decimal(20,0)") - F.lag("last").over(in_order)
-    opened = cells.withColumn("_opens", F.when(pause > gap, 1).otherwise(0))
-    return opened.withColumn("_visit", F.sum("_opens").over(in_order)), names
+    return number_visits(cells, gap), names
 
 
 def user_sessions(events: DataFrame, gap: int = 1800) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackwise.operators import experiments, journeys, paths, variants
+from trackwise.operators import experiments, journeys, paths, propensity, variants
 from trackwise.plans.reports import BOTH_LOGS_SQL, both_logs
 from trackwise.sources.logs import ab_assignment, track_log
 
@@ -70,6 +70,13 @@ def visit_paths(spark: SparkSession, tables_dir: str, gap: int = 1800, min_share
     return paths.visit_paths(track_log(spark, tables_dir), gap, min_share)
 
 
+def topup_scores(
+    spark: SparkSession, tables_dir: str, cutoff: int = 1740787200, horizon: int = 2592000, goal: str = "topup_success"
+) -> DataFrame:
+    """How likely each user is to top up in the month after ``cutoff``, to choose whom a campaign addresses."""
+    return propensity.goal_scores(both_logs(spark, tables_dir), goal, cutoff, horizon)
+
+
 def event_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every tracking row with the experiment variants its user had at that moment."""
     return variants.event_variants(track_log(spark, tables_dir), ab_assignment(spark, tables_dir))
