@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trackwise.llm.license_scan import license_labels
 from trackwise.llm.mixing import mix_sources
 from trackwise.llm.quality import quality_scores
-from trackwise.llm.top_k import top_k
+from trackwise.llm.top_k import search_block, top_k
 from trackwise.llm.toxicity import drop_toxic, toxicity_scores
 
 
@@ -33,6 +33,28 @@ def test_top_k_equals_all_scores(spark):
     assert top_k(df.limit(0), df).count() == 0
 
 
+def test_top_k_with_repeated_rows_and_fewer_candidates(spark):
+    rows = [(1, [1, 0]), (1, [1, 0]), (2, [3, 0]), (2, [3, 0]), (3, [-5, 1]), (4, [0, 0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<long>").withColumn("rank", F.lit("another column"))
+    got = [tuple(r) for r in top_k(df, df.where("vec_id = 1"), k=9).orderBy("rank").collect()]
+    assert got == [(1, 1, 2, 3), (1, 2, 2, 3), (1, 3, 4, 0), (1, 4, 3, -5)]
+
+
+def test_bounds_rule_out_products():
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(9000, 64))
+    vectors = np.floor(vectors / np.linalg.norm(vectors, axis=1)[:, None] * 256).astype(np.int64)
+    vectors[6000:] //= 8  # too short to be found: their lists are never read
+    ids = rng.permutation(9000)
+    best, products = search_block(ids[:50], vectors[:50], ids, vectors, 5)
+    assert products < 0.6 * 50 * vectors.size
+    for i in range(50):
+        score = vectors @ vectors[i]
+        order = [j for j in np.lexsort((ids, -score)) if j != i][:5]
+        own = best.query == i
+        assert best.id[own].tolist() == ids[order].tolist() and best.score[own].tolist() == score[order].tolist()
+
+
 def test_license_places_and_labels(spark):
     texts = [
         None,

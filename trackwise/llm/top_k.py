@@ -1,12 +1,11 @@
-"""Exact top-k search by inner product, without random access.
-
-Vectors are kept in blocks, and a block has one list per dimension, sorted by that
-dimension's value. For a query, the list of a dimension is read from the end where the
-products are largest. After each stretch of reading, every vector has a lower and an upper
-bound of its score: products read so far, plus the least or the greatest that the unread
-part of each list still allows. Vectors whose upper bound stays below the k-th best lower
-bound are out; reading stops when few are left, and only their final scores are resolved.
-The best of each block then compete per query.
+"""Exact top-k search by inner product, by reading lists in order and bounding scores.
+
+The vectors of a block are listed by length, longest first, with one list of values per
+dimension in that order. Queries read the lists from the top. From the values read so far, and the
+lengths of what is unread, every vector has a lower and an upper bound of its score. Vectors whose
+upper bound is below a query's k-th best score are out, and only the scores of the others are
+resolved from the unread values. Once no vector further down is long enough to qualify for any
+query, reading stops. The best of each block then compete per query.
 """
 
 from __future__ import annotations
@@ -18,47 +17,79 @@ from pyspark.sql import functions as F
 
 from trackwise.llm.store import land
 
-# Vectors, and queries, that meet in one block.
-BLOCK = 4096
-ASKED = 1024
-# Shares of every list read before bounds are compared, and the share of a block's vectors
-# that may be left when reading stops.
-STRETCHES = (0.5, 0.75, 0.9)
-FEW = 0.05
-
-
-def _products(queries: np.ndarray, high: np.ndarray, low: np.ndarray) -> np.ndarray:
-    """Sum over dimensions of query times ``high`` where the query is positive, else ``low``."""
-    return np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T
-
-
-def candidates(queries: np.ndarray, vectors: np.ndarray, k: int) -> list[np.ndarray]:
-    """For each query, the vectors that may be among its k best, by bounds alone."""
-    n = len(vectors)
-    left = [np.arange(n) for _ in queries]
-    if n <= k:
-        return left
-    order = np.argsort(vectors, axis=0, kind="stable")
-    rank = np.empty_like(order)
-    np.put_along_axis(rank, order, np.arange(n)[:, None], axis=0)
-    ordered = np.take_along_axis(vectors, order, axis=0)
-    least, greatest = ordered[0], ordered[-1]
-    active = np.arange(len(queries))
-    for share in STRETCHES:
-        depth = max(int(n * share), 1)
-        top, bottom = rank >= n - depth, rank < depth
-        own = queries[active]
-        # Unread values lie between the reading point and the far end of their list.
-        upper = _products(own, np.where(top, vectors, ordered[n - depth]), np.where(bottom, vectors, ordered[depth - 1]))
-        lower = _products(own, np.where(top, vectors, least), np.where(bottom, vectors, greatest))
-        bar = np.partition(lower, n - k, axis=1)[:, n - k]
-        stay = upper >= bar[:, None] - 1e-9 * np.abs(bar[:, None])
-        for i, row in zip(active, stay):
-            left[i] = np.flatnonzero(row)
-        active = active[stay.sum(axis=1) > max(FEW * n, k)]
-        if not len(active):
+# Values of vectors, and of queries, that meet in one block, and how many rows of each are
+# compared at a time.
+BLOCK = 1 << 22
+ASKED = 1 << 19
+ROWS = 2048
+# Share of the dimensions read before scores are bounded.
+READ = 0.75
+# Pairs resolved at a time.
+PAIRS = 1 << 18
+
+
+class Best:
+    """The ``k`` best rows of every query so far, ties to the smaller id."""
+
+    def __init__(self, queries: int, k: int):
+        self.k = k
+        self.query = self.id = self.score = np.zeros(0, dtype=np.int64)
+        self.bar = np.full(queries, -np.inf)
+
+    def add(self, query: np.ndarray, ids: np.ndarray, score: np.ndarray) -> None:
+        query, ids, score = (np.concatenate(pair) for pair in ((self.query, query), (self.id, ids), (self.score, score)))
+        order = np.lexsort((ids, -score, query))
+        query = query[order]
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        stay = place < self.k
+        self.query, self.id, self.score = query[stay], ids[order][stay], score[order][stay]
+        last = place == self.k - 1
+        self.bar[query[last]] = score[order][last]
+
+
+def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[Best, int]:
+    """The ``k`` best of ``vectors`` for each of ``queries`` (whole numbers, one row each), and how
+    many products of two values that took."""
+    best, products = Best(len(queries), k), 0
+    longest = np.argsort(-np.einsum("ij,ij->i", vectors.astype(float), vectors), kind="stable")
+    ids, vectors = ids[longest], vectors[longest]
+    # Dimensions in which queries are large come first: they leave the least unread.
+    dims = np.argsort(-np.abs(queries.astype(float)).sum(axis=0), kind="stable")
+    queries, vectors = queries[:, dims], vectors[:, dims]
+    q, read = queries.astype(float), int(np.ceil(queries.shape[1] * READ))
+    q_length, q_rest = np.linalg.norm(q, axis=1), np.linalg.norm(q[:, read:], axis=1)
+
+    for top in range(0, len(vectors), ROWS):
+        whole = vectors[top : top + ROWS]
+        v, own = whole.astype(float), ids[top : top + ROWS]
+        # Bounds are widened a little, since lengths are rounded.
+        reach = q_length * np.linalg.norm(v, axis=1).max() * (1 + 1e-9)
+        asking = np.flatnonzero(reach >= best.bar)
+        if not len(asking):
             break
-    return left
+        v_rest = np.linalg.norm(v[:, read:], axis=1)
+        for lo in range(0, len(asking), ROWS):
+            some = asking[lo : lo + ROWS]
+            known = q[some, :read] @ v[:, :read].T
+            products += known.size * read
+            unread = np.outer(q_rest[some], v_rest)
+            margin = 1e-9 * (np.abs(known) + unread)
+            known[query_ids[some][:, None] == own] = -np.inf
+            bar = best.bar[some]
+            if len(own) > k:
+                bar = np.maximum(bar, np.partition(known - unread - margin, len(own) - k, axis=1)[:, len(own) - k])
+            # The most promising go first: their scores raise the bar for the others.
+            first = np.zeros(known.shape, dtype=bool)
+            np.put_along_axis(first, np.argpartition(-known, min(k, len(own)) - 1, axis=1)[:, :k], True, axis=1)
+            upper = known + unread + margin
+            for chosen in (first, ~first):
+                at, row = np.nonzero(chosen & (upper >= bar[:, None]) & (known > -np.inf))
+                for part in range(0, len(at), PAIRS):
+                    a, r = some[at[part : part + PAIRS]], row[part : part + PAIRS]
+                    best.add(a, own[r], np.einsum("ij,ij->i", queries[a], whole[r]))
+                products += len(at) * (queries.shape[1] - read)
+                bar = np.maximum(bar, best.bar[some])
+    return best, products
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", k: int = 5) -> DataFrame:
@@ -68,7 +99,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector
     Both tables have ``id_col`` (long) and ``vector_col``, an array of long. Ties go to the
     smaller id; a query with fewer candidates has all of them. Rows whose id or vector is null,
     or whose vector holds a null, take no part, and only vectors of equal length meet. Repeated
-    rows each have a place of their own. Queries and vectors meet in blocks of bounded size,
+    rows of ``vectors`` each have a place of their own; repeated queries count once. Queries and vectors meet in blocks of bounded size,
     so either table may have any number of rows.
     """
 
@@ -77,8 +108,11 @@ def top_k(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector
         rows = rows.where("id is not null and v is not null and not exists(v, x -> x is null)")
         return land(rows.select("id", "v", F.size("v").alias("size"), F.monotonically_increasing_id().alias("at")), "top_k")
 
-    held, asked = usable(vectors), usable(queries)
-    n, m = held.count() // BLOCK + 1, asked.count() // ASKED + 1
+    held, asked = usable(vectors), usable(queries.select(id_col, vector_col).distinct())
+    values = F.coalesce(F.sum("size"), F.lit(0)) + F.count(F.lit(1))
+    m = asked.agg(values).first()[0] // ASKED + 1
+    # A small table is cut finer, so that every core has a block.
+    n = max(held.agg(values).first()[0] // BLOCK + 1, held.sparkSession.sparkContext.defaultParallelism // m)
     own = F.xxhash64("at")
 
     def every(count: int) -> Column:
@@ -94,19 +128,11 @@ def top_k(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector
         return ids, values.flatten().to_numpy().reshape(len(ids), -1)
 
     def search(few: pa.Table, many: pa.Table) -> pa.Table:
-        out = [np.zeros((0, 3), dtype=np.int64)]
+        found, query_ids = Best(0, k), np.zeros(0, dtype=np.int64)
         if few.num_rows and many.num_rows:
             query_ids, q = matrix(few)
-            ids, v = matrix(many)
-            # One more than k, as a query may meet itself; repeated ids are weeded out first.
-            repeats = np.bincount(np.unique(ids, return_inverse=True)[1]).max()
-            for i, near in enumerate(candidates(q.astype(float), v.astype(float), k + int(repeats))):
-                near = near[ids[near] != query_ids[i]]
-                score = v[near] @ q[i]
-                best = np.lexsort((ids[near], -score))[:k]
-                out.append(np.stack([np.full(len(best), query_ids[i]), ids[near][best], score[best]], axis=1))
-        rows = np.concatenate(out)
-        return pa.table({"query_id": rows[:, 0], "id": rows[:, 1], "score": rows[:, 2]})
+            found, _ = search_block(query_ids, q, *matrix(many), k)
+        return pa.table({"query_id": query_ids[found.query], "id": found.id, "score": found.score})
 
     keys = ("size", "block", "part")
     found = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(search, "query_id long, id long, score long")
