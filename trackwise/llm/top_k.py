@@ -48,20 +48,20 @@ class Best:
 
 
 def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[Best, int]:
-    """The ``k`` best of ``vectors`` for each of ``queries`` (whole numbers, one row each), and how
-    many products of two values that took."""
+    """The ``k`` best of ``vectors`` for each of ``queries`` (whole numbers, one row each; scores
+    below 2**53), and how many products of two values that took."""
     best, products = Best(len(queries), k), 0
     longest = np.argsort(-np.einsum("ij,ij->i", vectors.astype(float), vectors), kind="stable")
     ids, vectors = ids[longest], vectors[longest]
     # Dimensions in which queries are large come first: they leave the least unread.
     dims = np.argsort(-np.abs(queries.astype(float)).sum(axis=0), kind="stable")
-    queries, vectors = queries[:, dims], vectors[:, dims]
-    q, read = queries.astype(float), int(np.ceil(queries.shape[1] * READ))
-    q_length, q_rest = np.linalg.norm(q, axis=1), np.linalg.norm(q[:, read:], axis=1)
+    q, vectors = queries[:, dims].astype(float), vectors[:, dims]
+    read = int(np.ceil(q.shape[1] * READ))
+    q_last = np.ascontiguousarray(q[:, read:])
+    q_length, q_rest = np.linalg.norm(q, axis=1), np.linalg.norm(q_last, axis=1)
 
     for top in range(0, len(vectors), ROWS):
-        whole = vectors[top : top + ROWS]
-        v, own = whole.astype(float), ids[top : top + ROWS]
+        v, own = vectors[top : top + ROWS].astype(float), ids[top : top + ROWS]
         # Bounds are widened a little, since lengths are rounded.
         reach = q_length * np.linalg.norm(v, axis=1).max() * (1 + 1e-9)
         asking = np.flatnonzero(reach >= best.bar)
@@ -75,20 +75,23 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
             unread = np.outer(q_rest[some], v_rest)
             margin = 1e-9 * (np.abs(known) + unread)
             known[query_ids[some][:, None] == own] = -np.inf
-            bar = best.bar[some]
-            if len(own) > k:
-                bar = np.maximum(bar, np.partition(known - unread - margin, len(own) - k, axis=1)[:, len(own) - k])
-            # The most promising go first: their scores raise the bar for the others.
-            first = np.zeros(known.shape, dtype=bool)
-            np.put_along_axis(first, np.argpartition(-known, min(k, len(own)) - 1, axis=1)[:, :k], True, axis=1)
-            upper = known + unread + margin
-            for chosen in (first, ~first):
-                at, row = np.nonzero(chosen & (upper >= bar[:, None]) & (known > -np.inf))
+            upper, turns = known + (unread + margin), [True]
+            if top == 0:
+                # Nothing is known of a query yet: the k-th best lower bound holds until its most
+                # promising vectors are resolved, whose scores raise the bar for all others.
+                if len(own) > k:
+                    best.bar[some] = np.partition(known - (unread + margin), len(own) - k, axis=1)[:, len(own) - k]
+                first = np.zeros(known.shape, dtype=bool)
+                np.put_along_axis(first, np.argpartition(-known, min(k, len(own)) - 1, axis=1)[:, :k], True, axis=1)
+                turns = [first, ~first]
+            for chosen in turns:
+                at, row = np.nonzero((upper >= best.bar[some][:, None]) & (upper > -np.inf) & chosen)
+                products += len(at) * (q.shape[1] - read)
                 for part in range(0, len(at), PAIRS):
-                    a, r = some[at[part : part + PAIRS]], row[part : part + PAIRS]
-                    best.add(a, own[r], np.einsum("ij,ij->i", queries[a], whole[r]))
-                products += len(at) * (queries.shape[1] - read)
-                bar = np.maximum(bar, best.bar[some])
+                    i, r = at[part : part + PAIRS], row[part : part + PAIRS]
+                    score = known[i, r] + np.einsum("ij,ij->i", q_last[some[i]], v[r, read:])
+                    stay = score >= best.bar[some[i]]
+                    best.add(some[i][stay], own[r][stay], score[stay].astype(np.int64))
     return best, products
 
 
@@ -99,8 +102,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector
     Both tables have ``id_col`` (long) and ``vector_col``, an array of long. Ties go to the
     smaller id; a query with fewer candidates has all of them. Rows whose id or vector is null,
     or whose vector holds a null, take no part, and only vectors of equal length meet. Repeated
-    rows of ``vectors`` each have a place of their own; repeated queries count once. Queries and vectors meet in blocks of bounded size,
-    so either table may have any number of rows.
+    rows of ``vectors`` each have a place of their own; repeated queries count once. Queries and
+    vectors meet in blocks of bounded size, so either table may have any number of rows.
     """
 
     def usable(df: DataFrame) -> DataFrame:
