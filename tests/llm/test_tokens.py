@@ -11,6 +11,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,7 +21,7 @@ from trackwise.llm.jobs import DOCUMENTS, source_mix
 from trackwise.llm.mixing import mix_sources
 from trackwise.llm.packing import best_fit, pack_documents
 from trackwise.llm.token_files import token_spans, write_token_files
-from trackwise.llm.tokens import encoder
+from trackwise.llm.tokens import encode_texts, encoder
 
 FILES = ("byte_bpe_50k.json", "word_bpe_49k.json")
 
@@ -52,6 +53,19 @@ def test_ids_equal_those_of_whole_texts(texts, name):
     assert [t for t in texts if own(t or "").tolist() != whole(t)] == []
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_ids_of_many_texts_at_once(texts, name):
+    path = _path(name)
+    whole = _ids(path)
+    spaces = [f"{c}a{c}{c}word{c}" for c in map(chr, range(0x3100)) if c.isspace() or not c.isprintable()]
+    plain = [t for t in texts + spaces if not set(t or "") & set("<\x1c\x1d\x1e\x1f")]
+    for some in (plain, texts, ["", None], []):
+        # A slice of a longer column, as tasks see them.
+        bounds, ids = encode_texts(pa.array(["before", *some], pa.string()).slice(1), path)
+        got = [ids[lo:hi].tolist() for lo, hi in zip(bounds[:-1], bounds[1:])]
+        assert [t for t, own in zip(some, got, strict=True) if own != whole(t)] == []
+
+
 def test_source_mix_counts_token_ids(spark, texts, tmp_path):
     ids = _ids(_path("byte_bpe_50k.json"))
     rows = [(i, t, "en", "web", len(t or "")) for i, t in enumerate(texts)]

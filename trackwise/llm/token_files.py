@@ -19,7 +19,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from trackwise.llm.store import by_slices
-from trackwise.llm.tokens import encoder
+from trackwise.llm.tokens import encode_texts
 
 
 def write_token_files(
@@ -40,11 +40,10 @@ def write_token_files(
     """
 
     def tokenise(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encode, end = encoder(tokenizer).encode, np.array([end_id], dtype="<u4")
-        ids = [part for text in batch.column(1) for part in (encode(text.as_py() or ""), end)]
-        length = np.array([len(part) for part in ids], dtype=np.int64).reshape(-1, 2).sum(axis=1)
-        values = pa.array(np.concatenate(ids).astype(np.int32))
-        bounds = pa.array(np.concatenate([[0], np.cumsum(length)]).astype(np.int32))
+        bounds, ids = encode_texts(batch.column(1), tokenizer)
+        length = np.diff(bounds) + 1
+        values = pa.array(np.insert(ids, bounds[1:], end_id))
+        bounds = pa.array((bounds + np.arange(len(bounds))).astype(np.int32))
         return pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(length), pa.ListArray.from_arrays(bounds, values)], ["doc_id", "n_tokens", "tokens"]
         )

@@ -14,6 +14,7 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -123,6 +124,18 @@ class WordEncoder:
         return np.frombuffer(b"".join(map(self.words.__getitem__, words)), dtype="<u4")
 
 
+    def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Equal words of all texts are looked up once."""
+        split = pc.utf8_split_whitespace(texts)
+        bounds, found = split.offsets.to_numpy(), split.flatten().dictionary_encode()
+        ids = [self.words[word] if word else b"" for word in found.dictionary.to_pylist()]
+        length = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
+        starts = pa.array(np.concatenate([[0], np.cumsum(length)]).astype(np.int32))
+        lists = pa.ListArray.from_arrays(starts, pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))
+        ends = np.concatenate([[0], np.cumsum(length[found.indices.to_numpy()])])
+        return ends[bounds - bounds[0]], lists.take(found.indices).flatten().to_numpy()
+
+
 def encoder(path: str) -> ByteLevelEncoder | WordEncoder:
     """The worker's encoder for the tokenizer file at ``path`` (a path on every worker).
 
@@ -139,6 +152,16 @@ def encoder(path: str) -> ByteLevelEncoder | WordEncoder:
     return _encoders[path]
 
 
+def encode_texts(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all ``texts``, one after the other, and where each text's ids begin (one bound
+    more than texts). Ids are those of :func:`encoder`; null counts as empty."""
+    encode, texts = encoder(path), pc.fill_null(texts, "")
+    if isinstance(encode, WordEncoder) and not pc.any(pc.match_substring_regex(texts, f"<\\||[{_SEPARATORS}]")).as_py():
+        return encode.encode_all(texts)
+    ids = [encode.encode(text.as_py()) for text in texts]
+    return np.cumsum([0, *map(len, ids)]), np.concatenate([np.zeros(0, "<i4"), *ids]).astype("<i4")
+
+
 def token_count(text: str, path: str) -> Column:
     """How many ids the texts of column ``text`` have by the tokenizer file at ``path``; null
     counts as empty."""
