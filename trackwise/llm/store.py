@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from trackwise.llm.words import slices
+from trackwise.llm.words import SLICE_BYTES, slices
 from trackwise.session import new_run_dir
 
 
@@ -23,16 +23,16 @@ def land(df: DataFrame, job: str) -> DataFrame:
 
 
 def by_slices(
-    work: Callable[[pa.RecordBatch], pa.RecordBatch], text: int = 1
+    work: Callable[[pa.RecordBatch], pa.RecordBatch], text: int = 1, size: int = SLICE_BYTES
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A ``mapInArrow`` function that hands ``work`` slices of bounded text size.
+    """A ``mapInArrow`` function that hands ``work`` slices of about ``size`` bytes of text.
 
     ``text`` is the position of the text column that decides the slices.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi in slices(batch.column(text)):
+            for lo, hi in slices(batch.column(text), size):
                 yield work(batch.slice(lo, hi - lo))
 
     return run

@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from trackwise.llm.store import by_slices
 from trackwise.llm.tokens import encode_texts
 
+# Bytes of text encoded at a time. Words that occur twice in them are looked up once.
+_SLICE = 4 << 20
+
 
 def write_token_files(
     docs: DataFrame,
@@ -53,7 +56,7 @@ def write_token_files(
     # Texts are put in order before they are encoded, so that sampling for the order is cheap.
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     (
-        ordered.mapInArrow(by_slices(tokenise), f"doc_id {kind}, n_tokens long, tokens array<int>")
+        ordered.mapInArrow(by_slices(tokenise, size=_SLICE), f"doc_id {kind}, n_tokens long, tokens array<int>")
         .write.option("parquet.writer.version", "v2")
         .option("parquet.enable.dictionary", "true")
         .option("parquet.enable.dictionary#doc_id", "false")

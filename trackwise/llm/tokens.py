@@ -106,6 +106,8 @@ class WordEncoder:
         self.words = _Memory(self._word)
 
     def _word(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            return array("I", [token.id for token in self.tokenizer.model.tokenize(word.lower())]).tobytes()
         stem = word.rstrip(".,")
         if stem.isalpha() and max(stem) < "\u0250" and "\u0130" not in stem:
             # Letters of one word, then punctuation: two units, each paired on its own.
@@ -128,7 +130,7 @@ class WordEncoder:
         """Equal words of all texts are looked up once."""
         split = pc.utf8_split_whitespace(texts)
         bounds, found = split.offsets.to_numpy(), split.flatten().dictionary_encode()
-        ids = [self.words[word] if word else b"" for word in found.dictionary.to_pylist()]
+        ids = [self.words[word] if word else b"" for word in found.dictionary.to_numpy(zero_copy_only=False).tolist()]
         length = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
         starts = pa.array(np.concatenate([[0], np.cumsum(length)]).astype(np.int32))
         lists = pa.ListArray.from_arrays(starts, pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))
