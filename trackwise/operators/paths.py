@@ -30,10 +30,10 @@ def visit_paths(log: DataFrame, gap: int = 1800, min_share: float = 0.01) -> Dat
 
     ends = rows.groupBy(*visit, "event").agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("n"))
     long = ends.groupBy(*visit).agg(F.sum("n").alias("n")).where("n > 1").select(*visit)
-    total = long.agg(F.count(F.lit(1)).alias("total"))
+    total = long.agg(F.count(F.lit(1)).alias("total")).scalar()
     ends = ends.join(long, visit, "left_semi")
     # A path is no more common than its rarest event.
-    usual = ends.groupBy("event").agg(F.count(F.lit(1)).alias("visits")).join(F.broadcast(total), F.col("visits") >= min_share * F.col("total"))
+    usual = ends.groupBy("event").agg(F.count(F.lit(1)).alias("visits")).where(F.col("visits") >= min_share * total)
     ends = ends.join(usual.select("event"), "event", "left_semi")
 
     begins = ends.select(*visit, F.col("event").alias("event_1"), "first")
@@ -44,5 +44,5 @@ def visit_paths(log: DataFrame, gap: int = 1800, min_share: float = 0.01) -> Dat
     pairs = middle.select("event_1", "event_2", F.lit(None).cast("string").alias("event_3"))
     triples = middle.join(stops, visit).where("last > at").select("event_1", "event_2", F.col("last_event").alias("event_3"))
     counted = pairs.unionByName(triples).groupBy("event_1", "event_2", "event_3").agg(F.count(F.lit(1)).alias("visits"))
-    shares = counted.join(F.broadcast(total)).withColumn("share", F.col("visits") / F.col("total")).drop("total")
+    shares = counted.withColumn("share", F.col("visits") / total)
     return shares.where(F.col("share") >= min_share)
