@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same, duckdb_rows
 from trackwise.operators import audience, history, paths, payloads
@@ -89,6 +90,23 @@ def test_paths_are_those_of_every_visit(spark):
     assert {tuple(r)[:3]: tuple(r)[3:] for r in got.collect()} == want
 
 
+def test_a_visit_without_pause_leaves_few_rows_to_compare(spark):
+    dice = random.Random(7)
+    events = [dice.choice("abc") for _ in range(3000)] + ["d", "a", "e"]
+    rows = [(1, t // 2, e, t) for t, e in enumerate(events)] + [(2, 0, "e", 9000), (2, 1, "d", 9001), (3, 0, "a", 9002)]
+    log = spark.createDataFrame(rows, EVENTS + ", event_id bigint")
+    visits, cell = paths._visit_rows(log, 5)
+    visits = visits.localCheckpoint()
+    begins = visits.groupBy("uid", "_visit", "event").agg(F.min("at").alias("first"))
+    assert visits.select("uid").distinct().count() == 2
+    assert paths._telling_rows(visits, begins, cell).count() <= 5 * 5 + 2 * 2
+    found = {tuple(r)[:3]: r.visits for r in paths.visit_paths(log, gap=5, min_share=0.5).collect()}
+    after = {e: {*events[events.index(e) + 1 :]} for e in "abcde"}
+    pairs = {(a, b, None) for a in after for b in after[a]}
+    triples = {(a, b, c) for a, b, _ in pairs for c in events[events.index(b, events.index(a) + 1) + 1 :]}
+    assert found == dict.fromkeys(pairs | triples | {("e", "d", None)}, 1)
+
+
 def test_intervals_agree_with_redrawing_users(spark):
     dice = random.Random(8)
     given, log, counts = [(9, "e", "a", 0), (9, "e", "ctrl", 5)], [(9, 6, "shown")], defaultdict(list)
