@@ -16,6 +16,8 @@ from trackwise.operators.metrics import with_day
 
 # Days that each figure looks back over, its own day included.
 ACTIVE_WINDOWS = {"dau": 1, "wau": 7, "mau": 30}
+# Blocks that events are dealt into before every two of them are compared.
+BLOCKS = 8
 
 
 def user_days(events: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -82,11 +84,16 @@ def event_user_overlap(sketches: DataFrame, first: str | _dt.date, last: str | _
     ``event_a, event_b, users_a, users_b, users_both``, from a :func:`user_sketches` table.
 
     The days' sketches are merged per event first, so the pairs are as many as the vocabulary
-    of events gives, whatever the number of users.
+    of events gives, whatever the number of users. Events are dealt into blocks, and every two
+    blocks meet in a task of their own.
     """
     inside = sketches.where(F.col("day").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
     users = inside.groupBy("event").agg(F.theta_union_agg("users").alias("users"))
-    pairs = users.alias("a").join(users.alias("b"), F.col("a.event") < F.col("b.event"))
+    own, every = F.pmod(F.xxhash64("event"), F.lit(BLOCKS)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1)))
+    one = users.select("*", own.alias("row"), every.alias("column"))
+    two = users.select("*", every.alias("row"), own.alias("column"))
+    meet = (F.col("a.row") == F.col("b.row")) & (F.col("a.column") == F.col("b.column"))
+    pairs = one.alias("a").join(two.alias("b"), meet & (F.col("a.event") < F.col("b.event")))
     return pairs.select(
         F.col("a.event").alias("event_a"),
         F.col("b.event").alias("event_b"),
