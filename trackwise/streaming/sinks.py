@@ -103,16 +103,33 @@ def superseded(spark: SparkSession, path: str) -> DataFrame:
 
 
 def latest_values(
-    spark: SparkSession, path: str, schema: str, keys: list[str], before: int | None = None, only: Sequence[int] | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    keys: list[str],
+    before: int | None = None,
+    only: Sequence[int] | None = None,
+    parts: int = PARTS,
+    together: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The most recent values of every key: the columns of ``schema``, and ``batch_id``."""
+    """The most recent values of every key: the columns of ``schema``, and ``batch_id``.
+
+    There is a task for each of the table's ``parts``, so none grows with the whole table, and a
+    fold writes one file for a part. With ``together``, some of the keys, rows that are equal
+    there share a task instead.
+    """
     stored = f"{schema}, batch_id bigint"
     folded, last = newest_fold(spark, path, stored, before, only)
     later = written(spark, os.path.join(path, "batches"), f"{stored}, part int").where(F.col("batch_id") > last)
     later = later if only is None else later.where(F.col("part").isin(list(only)))
     values = [name for name in StructType.fromDDL(schema).fieldNames() if name not in keys]
     latest = [F.max_by(value, "batch_id").alias(value) for value in values]
-    return folded.unionByName(later.drop("part")).groupBy(*keys).agg(*latest, F.max("batch_id").alias("batch_id"))
+    rows = folded.unionByName(later.drop("part"))
+    if together:
+        tasks = max(parts, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return rows.repartition(tasks, *together).groupBy(*keys).agg(*latest, F.max("batch_id").alias("batch_id"))
+    dealt = rows.select("*", part_of(keys, parts)).repartitionById(parts, "part")
+    return dealt.groupBy("part", *keys).agg(*latest, F.max("batch_id").alias("batch_id")).drop("part")
 
 
 def keep_latest(
@@ -124,7 +141,7 @@ def keep_latest(
         spark = batch.sparkSession
         replace_partitions(batch.select("*", part_of(keys, parts), F.lit(batch_id).alias("batch_id")), os.path.join(path, "batches"), "batch_id")
         if (batch_id + 1) % fold_every == 0 and (changed := changed_parts(spark, path, batch_id)):
-            state = latest_values(spark, path, schema, keys, before=batch_id, only=changed)
+            state = latest_values(spark, path, schema, keys, before=batch_id, only=changed, parts=parts)
             write_fold(state, path, batch_id, keys, parts, changed)
 
     return write

@@ -62,7 +62,7 @@ def read_visits(spark: SparkSession, cells_path: str, gap: int = 1800) -> DataFr
     A pause of more than ``gap`` seconds ends a visit. Its first and last event are those of its
     rows in order of time, then ``event_id``. The order of arrival makes no difference.
     """
-    latest = latest_values(spark, cells_path, _CELLS, _KEYS)
+    latest = latest_values(spark, cells_path, _CELLS, _KEYS, together=["uid"])
     cells = latest.select("uid", "pv", "entry", "exit", F.col("entry.created_at").alias("first"), F.col("exit.created_at").alias("last"))
     visits = number_visits(cells, gap).groupBy("uid", "_visit").agg(F.sum("pv").alias("pv"), F.min("entry").alias("entry"), F.max("exit").alias("exit"))
     return visits.select(
