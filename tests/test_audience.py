@@ -19,6 +19,7 @@ from trackwise.operators.experiments import experiment_intervals
 from trackwise.operators.variants import event_variants
 from trackwise.plans import audience as plans
 from trackwise.plans import feed, tables, users
+from trackwise.plans import payloads as plan_payloads
 from trackwise.plans.reports import BOTH_LOGS_SQL
 from trackwise.sources.logs import ASSIGNMENT_SCHEMA, TRACK_COLUMNS, TRACK_SCHEMA
 
@@ -144,6 +145,13 @@ def test_payload_fields_from_version_to_version(spark):
     }
 
 
+def test_payloads_are_read_once_for_all_versions(spark, odd):
+    changes = plan_payloads.payload_version_changes(spark, odd)
+    assert changes.collect()
+    ran = changes._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert ran.count("ArrowEvalPython") == ran.count("FileScan") == 1
+
+
 def test_history_ends_on_the_merged_log_and_skips_repeats(spark, odd):
     versions = feed.track_log_history(spark, odd)
     fields = ["event_id", *history.FIELDS]
