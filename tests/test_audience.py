@@ -7,6 +7,7 @@ import datetime as dt
 import itertools
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -14,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same, duckdb_rows
-from trackwise.operators import audience, history, paths, payloads
+from trackwise.operators import audience, history, journeys, paths, payloads
 from trackwise.operators.experiments import experiment_intervals
 from trackwise.operators.variants import event_variants
 from trackwise.plans import audience as plans
@@ -37,8 +38,9 @@ def test_same_as_sql(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
 
 
-@pytest.mark.parametrize("stretch", [7, DAY])
-def test_variant_in_force_is_the_latest_at_or_before(spark, stretch):
+# With a share of 1 no user, or just one, counts as busy; with a small one all do.
+@pytest.mark.parametrize("stretch, busy_share", [(7, 0.001), (DAY, 0.001), (7, 1.0)])
+def test_variant_in_force_is_the_latest_at_or_before(spark, stretch, busy_share):
     dice = random.Random(4)
     log = [(i, dice.choice([1, 2, None]), dice.choice([None, *range(-40, 60)])) for i in range(200)]
     given = [(dice.choice([1, 2, None]), dice.choice("xy"), dice.choice(["a", "B", None]), dice.randint(-50, 50)) for _ in range(60)]
@@ -49,10 +51,35 @@ def test_variant_in_force_is_the_latest_at_or_before(spark, stretch):
             if marks:
                 last = max(t for t, _ in marks)
                 want.add((event, experiment, min(v for t, v in marks if t == last), last))
-    found = event_variants(spark.createDataFrame(log, "event_id long, uid long, created_at long"), spark.createDataFrame(given, ASSIGNMENT_SCHEMA), stretch)
+    found = event_variants(spark.createDataFrame(log, "event_id long, uid long, created_at long"), spark.createDataFrame(given, ASSIGNMENT_SCHEMA), stretch, busy_share)
     assert sorted(map(tuple, found.collect())) == sorted(want)
 
 
+def test_events_are_dealt_out_once_to_find_their_variants(spark, odd):
+    lines = users.event_variants(spark, odd)._jdf.queryExecution().executedPlan().toString().splitlines()
+    at = next(i for i, line in enumerate(lines) if "FileScan parquet [event_id" in line)
+    above, depth = [], lines[at].index("FileScan")
+    for line in reversed(lines[:at]):
+        start = re.search("[A-Za-z]", line).start()
+        if start < depth:
+            above, depth = [*above, line[start:].split()[0]], start
+    assert above.count("Exchange") == 1
+
+
+def test_busy_users_are_all_named(spark):
+    uids = [*range(3000)] * 2 + [-1] * 700 + [-2] * 90 + [None] * 500
+    named = journeys.busy_users(spark.createDataFrame([(uid,) for uid in uids], "uid bigint").repartition(5), 0.01)
+    assert {-1, -2} <= {*named} and len(named) <= 100 and None not in named
+    assert journeys.busy_users(spark.createDataFrame([], "uid bigint")) == []
+
+
+def test_variants_without_events_or_assignments(spark):
+    log = spark.createDataFrame([(1, 1, 5)], "event_id long, uid long, created_at long")
+    given = spark.createDataFrame([(1, "x", "a", 5)], ASSIGNMENT_SCHEMA)
+    assert event_variants(log.limit(0), given).collect() == event_variants(log, given.limit(0)).collect() == []
+    assert [tuple(r) for r in event_variants(log, given).collect()] == [(1, "x", "a", 5)]
+
+
 def test_any_span_is_answered_from_the_kept_tables(spark, odd, tmp_path):
     exact, sketched = str(tmp_path / "users"), str(tmp_path / "sketches")
     plans.rolling_active_users(spark, odd, path=exact)

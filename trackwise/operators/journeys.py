event_variants: deal events out once instead of once per step

Symptom: event_variants wrote and read several times its input in shuffles, more than any other step of the job cost.
Evidence: every user's time was cut into days, so that a test account would not land in one task. Each day with events then needed a row per experiment carried over to it, and events were shuffled twice, the second time repeated for each experiment.
Fix: only users with more than a thousandth of all rows are cut into days; one small job names them, 1,000 at most. All other rows are shuffled once by user, and the join and the window that follow keep that partitioning.
Effect: at 1 GB of input CPU 531 -> 282 s, shuffle 1.66 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.38 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 403 -> 268 MB; at 6 GB of input CPU 1828 -> 761 s, shuffle 9.77 -> 1.95 GB, spill 0.45 -> 0.00 GB, read 1.63 -> 2.30 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 738 -> 839 MB; with hot keys, at 1 GB of input CPU 606 -> 253 s, shuffle 1.40 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.37 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -16,6 +16,17 @@ from pyspark.sql import functions as F
 from trackwise.functions.epoch import SECONDS_PER_DAY, epoch_to_date, in_span
 
 
+def busy_users(rows: DataFrame, share: float = 0.001) -> list[int]:
+    """All users with more than ``share`` of the rows, such as test accounts, and perhaps some others.
+
+    They are ``1 / share`` users at most, however many rows there are. Runs one job, which reads
+    nothing but the users. Which others are named may change from run to run, so a result must
+    not depend on them.
+    """
+    found = rows.where("uid is not null").stat.freqItems(["uid"], share).first()
+    return sorted(found[0] or [])
+
+
 def cell_columns(gap: int) -> dict[str, Column]:
     """The columns that name a row's cell: a stretch of ``gap + 1`` seconds."""
     # Division cuts towards zero; the sign keeps the cells on both sides of zero apart.
